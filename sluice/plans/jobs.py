@@ -59,8 +59,15 @@ def shard_stream(
     Columns: stream_name, shard_id, seq_no, partition_key, arrival_ts, data.
     Shards are discovered at every trigger; each micro-batch reads its new
     data with one task per shard (more for a shard with a large backlog).
+    With ``start_file`` the start position is resolved and stored right away,
+    so ``latest`` means the stream's tip when this is called.
     """
     shard_store.register(spark)
+    if start_file:
+        start_options = {"startingPosition": starting_position}
+        if stored_positions:
+            start_options["startingSequenceNumbers"] = json.dumps(stored_positions, sort_keys=True)
+        shard_store.pin_start(store, start_options, start_file)
     reader = (
         spark.readStream.format(shard_store.FORMAT_NAME)
         .option("streamName", stream_name)

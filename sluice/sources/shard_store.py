@@ -214,6 +214,16 @@ def resolve_start(options: dict, latest: int) -> dict:
     return {"default_after": default_after, "shards": shards}
 
 
+def pin_start(root: str, options: dict, start_file: str) -> dict:
+    """Resolve the start position now and keep it in ``start_file``.
+
+    Called when a job is launched, so ``latest`` means the store's tip at
+    launch rather than whenever the first micro-batch gets planned.  An
+    existing file (a restart) is kept as it is.
+    """
+    return _load_or_save_start(start_file, lambda: resolve_start(options, last_committed_delivery(root)))
+
+
 def _load_or_save_start(path: str, make) -> dict:
     from pyarrow import fs as pafs
 

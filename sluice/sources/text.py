@@ -67,7 +67,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     that suits landed files of up to some hundreds of megabytes.  Use
     :func:`read_lines` when positions are not needed.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     files = raw.select(
         relative_path(F.col("_metadata.file_path"), path).alias("path"),
         split_lines(F.make_valid_utf8("value")).alias("lines"),
