@@ -111,7 +111,7 @@ SELECT l.app_name, l.stream_name, l.shard_id, l.checkpoint,
          WHEN regexp_full_match(trim(l.checkpoint), '[0-9]+') THEN
            (SELECT count(*) FROM stream_records r
              WHERE r.stream_name = l.stream_name AND r.shard_id = l.shard_id
-               AND CAST(r.seq_no AS DECIMAL(38, 0)) > CAST(trim(l.checkpoint) AS DECIMAL(38, 0)))
+               AND CAST(r.seq_no AS DECIMAL(38, 0)) > TRY_CAST(trim(l.checkpoint) AS DECIMAL(38, 0)))
        END AS n_pending
 FROM consumer_leases l
 """

@@ -2,8 +2,9 @@
 
 Spark's CSV defaults define the format: every column is one field, fields with
 separators, quotes or line breaks are quoted, quotes are escaped with a
-backslash, an empty string is written as ``""`` and reads back as null, a null
-writes nothing.  By default leading and trailing characters up to U+0020 are
+backslash, an empty string is written as ``""`` and reads back as null, a row
+of nulls lands nothing (it is dropped before the write, so a batch of such
+rows creates no folder).  By default leading and trailing characters up to U+0020 are
 trimmed on write; ``keep_whitespace=True`` keeps them.  A CR LF inside a value
 is stored as LF so that any reader gets the same value back.
 """
@@ -11,6 +12,7 @@ is stored as LF so that any reader gets the same value back.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,10 @@ def csv_options(keep_whitespace: bool = False, **options) -> dict:
 
 
 def prepare_for_csv(df: DataFrame) -> DataFrame:
-    """Normalise line breaks inside string columns (see module docs)."""
-    return df.select(
+    """Drop rows that would land nothing (all columns null) and normalise
+    line breaks inside string columns (see module docs)."""
+    all_null = reduce(lambda a, b: a & b, [F.col(name).isNull() for name in df.columns])
+    return df.where(~all_null).select(
         *[
             csv_safe_line_breaks(field.name).alias(field.name) if isinstance(field.dataType, StringType) else F.col(field.name)
             for field in df.schema.fields
