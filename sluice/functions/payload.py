@@ -21,8 +21,8 @@ USER_FIELDS = ("first_name", "last_name", "id", "ip")
 # Default label of the one-line text form of a user record.
 USER_LABEL = "org.example.User"
 
-# Text form of a user record; the label is prepended.  Fields are inserted
-# verbatim, a null field prints as "null".
+# Text form of a user record; the label is prepended and each %s is replaced
+# by a field, verbatim; a null field prints as "null".
 USER_TEMPLATE = "{firstName='%s', lastName='%s', id='%s', ip='%s'}"
 
 
@@ -40,7 +40,8 @@ def decode_utf8(data: Column | str) -> Column:
 
 
 def _without_trailing_commas(text: Column) -> Column:
-    return F.regexp_replace(text, r",+\z", "")
+    # A plain trim of the trailing comma run; no regular expression per row.
+    return F.rtrim(text, F.lit(","))
 
 
 def user_parts(text: Column | str) -> Column:
@@ -75,12 +76,24 @@ def parse_user(text: Column | str) -> Column:
     return F.when(F.size(parts) == 4, F.struct(*fields))
 
 
+def format_fields(first_name: Column, last_name: Column, id: Column, ip: Column, label: str = USER_LABEL) -> Column:
+    """One-line text form of four user fields; a null field prints as ``null``.
+
+    Built by concatenation (the template's literal pieces around the fields),
+    which is much cheaper per row than ``format_string``.
+    """
+    pieces = (label + USER_TEMPLATE).split("%s")
+    values = [F.coalesce(field, F.lit("null")) for field in (first_name, last_name, id, ip)]
+    parts = [F.lit(pieces[0])]
+    for value, piece in zip(values, pieces[1:]):
+        parts += [value, F.lit(piece)]
+    return F.concat(*parts)
+
+
 def format_user(user: Column | str, label: str = USER_LABEL) -> Column:
     """One-line text form of a user struct; null for a null struct."""
     user = _col(user)
-    template = label.replace("%", "%%") + USER_TEMPLATE
-    text = F.format_string(template, *[user[name] for name in USER_FIELDS])
-    return F.when(user.isNotNull(), text)
+    return F.when(user.isNotNull(), format_fields(*[user[name] for name in USER_FIELDS], label=label))
 
 
 def csv_safe_line_breaks(text: Column | str) -> Column:

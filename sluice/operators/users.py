@@ -15,9 +15,9 @@ from sluice.functions.payload import (
     USER_LABEL,
     decode_utf8,
     field_count,
-    format_user,
+    format_fields,
     is_valid_user,
-    parse_user,
+    user_parts,
 )
 
 
@@ -26,10 +26,23 @@ def decode_payload(df: DataFrame, data: str = "data", keep: list[str] | tuple =
     return df.select(*keep, decode_utf8(data).alias("value"))
 
 
+_PARTS = "__user_parts"
+
+
+def _valid_parts(df: DataFrame, text: str, keep) -> DataFrame:
+    """``keep`` + the split fields of rows holding exactly four fields.
+
+    The fields are split once per row and indexed, rather than building and
+    unpacking a struct, which keeps the per-row work to one trim and one split.
+    """
+    split = df.select(*keep, user_parts(text).alias(_PARTS))
+    return split.where(F.size(_PARTS) == 4)
+
+
 def parse_users(df: DataFrame, text: str = "value", keep: list[str] | tuple = ()) -> DataFrame:
     """Valid user records only, flattened to ``keep`` + the four user fields."""
-    parsed = df.select(*keep, parse_user(text).alias("user"))
-    return parsed.where(F.col("user").isNotNull()).select(*keep, *[F.col("user")[f].alias(f) for f in USER_FIELDS])
+    parts = _valid_parts(df, text, keep)
+    return parts.select(*keep, *[F.get(_PARTS, i).alias(name) for i, name in enumerate(USER_FIELDS)])
 
 
 def validate_users(df: DataFrame, text: str = "value", keep: list[str] | tuple = ()) -> DataFrame:
@@ -41,8 +54,9 @@ def format_users(
     df: DataFrame, text: str = "value", keep: list[str] | tuple = (), label: str = USER_LABEL
 ) -> DataFrame:
     """Valid user records rendered as labelled one-line text in ``value``."""
-    parsed = df.select(*keep, parse_user(text).alias("user"))
-    return parsed.where(F.col("user").isNotNull()).select(*keep, format_user("user", label).alias("value"))
+    parts = _valid_parts(df, text, keep)
+    fields = [F.get(_PARTS, i) for i in range(len(USER_FIELDS))]
+    return parts.select(*keep, format_fields(*fields, label=label).alias("value"))
 
 
 def quarantine_users(df: DataFrame, text: str = "value", keep: list[str] | tuple = ()) -> DataFrame:

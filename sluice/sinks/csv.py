@@ -1,8 +1,8 @@
 """Headerless CSV output in run-stamped folders, and reading it back.
 
-Spark's CSV defaults define the format: every column is one field, fields with
-separators, quotes or line breaks are quoted, quotes are escaped with a
-backslash, an empty string is written as ``""`` and reads back as null, a row
+Spark's CSV defaults define the format, except that every field is quoted
+(see :data:`LANDING_FORMAT`): every column is one field, quotes are escaped
+with a backslash, an empty string is written as ``""`` and reads back as null, a row
 of nulls lands nothing (it is dropped before the write, so a batch of such
 rows creates no folder).  By default leading and trailing characters up to U+0020 are
 trimmed on write; ``keep_whitespace=True`` keeps them.  A CR LF inside a value
@@ -22,10 +22,17 @@ from sluice.functions.payload import csv_safe_line_breaks
 
 KEEP_WHITESPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Every field is quoted: CSV readers drop a byte-order mark at the very start
+# of a file, so an unquoted value beginning with U+FEFF would lose it when it
+# happens to be the first record of a part file.
+LANDING_FORMAT = {"quoteAll": "true"}
+
 
 def csv_options(keep_whitespace: bool = False, **options) -> dict:
     """Writer/reader options for the landing format plus caller overrides."""
-    merged = dict(KEEP_WHITESPACE) if keep_whitespace else {}
+    merged = dict(LANDING_FORMAT)
+    if keep_whitespace:
+        merged.update(KEEP_WHITESPACE)
     merged.update({key: str(value) for key, value in options.items()})
     return merged
 

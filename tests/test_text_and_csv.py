@@ -21,22 +21,21 @@ LINES = [
 ]
 
 CSV_BYTES = [
-    ("plain", b"plain\n"),
+    ("plain", b'"plain"\n'),
     ("a,b,c,d", b'"a,b,c,d"\n'),
     ('say "hi"', b'"say \\"hi\\""\n'),
-    ("  pad  ", b"pad\n"),
-    ("\ttab\t", b"tab\n"),
+    ("  pad  ", b'"pad"\n'),
+    ("\ttab\t", b'"tab"\n'),
     ("", b'""\n'),
     ("   ", b'""\n'),
     ("a\nb", b'"a\nb"\n'),
-    ("back\\slash", b"back\\slash\n"),
+    ("back\\slash", b'"back\\\\slash"\n'),
     ("x,back\\slash", b'"x,back\\\\slash"\n'),
     ("#hash", b'"#hash"\n'),
-    ("Zoë", b"Zo\xc3\xab\n"),
+    ("Zo\u00eb", b'"Zo\xc3\xab"\n'),
     ("a\r\nb", b'"a\nb"\n'),
 ]
 
-
 def _stage(folder, files):
     for i, content in enumerate(files):
         path = os.path.join(folder, "inbound", f"dt={i}", f"part-{i}.csv")
@@ -84,18 +83,24 @@ def test_csv_bytes(spark, workdir):
 
 
 def test_csv_round_trip(spark, workdir):
-    values = ["plain", "a,b", ' q"t ', "", "  ", "x\r\ny", "multi\nline", "\tkeep\t"]
+    values = ["plain", "a,b", ' q"t ', "", "  ", "x\r\ny", "multi\nline", "\tkeep\t", "\ufeffbom"]
     df = spark.createDataFrame([(v,) for v in values], "value string")
     trimmed = read_csv(spark, write_csv_run(df, f"{workdir}/t"))
     assert sorted(r.value or "" for r in trimmed.collect()) == sorted(
-        ["plain", "a,b", 'q"t', "", "", "x\ny", "multi\nline", "keep"]
+        ["plain", "a,b", 'q"t', "", "", "x\ny", "multi\nline", "keep", "\ufeffbom"]
     )
     kept = read_csv(spark, write_csv_run(df, f"{workdir}/k", keep_whitespace=True), keep_whitespace=True)
     assert sorted(r.value or "" for r in kept.collect()) == sorted(
-        ["plain", "a,b", ' q"t ', "", "  ", "x\ny", "multi\nline", "\tkeep\t"]
+        ["plain", "a,b", ' q"t ', "", "  ", "x\ny", "multi\nline", "\tkeep\t", "\ufeffbom"]
     )
 
 
+def test_value_starting_with_a_byte_order_mark_survives(spark, workdir):
+    df = spark.createDataFrame([("\ufeffTorsti,Dalu",)], "value string").coalesce(1)
+    back = read_csv(spark, write_csv_run(df, workdir))
+    assert [r.value for r in back.collect()] == ["\ufeffTorsti,Dalu"]
+
+
 def test_run_folder_is_never_reused_and_empty_runs_land(spark, workdir):
     empty = spark.createDataFrame([], "value string")
     folder = write_csv_run(empty, workdir, run_ms=1)
