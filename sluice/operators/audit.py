@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.hashing import decimal_to_hash_hex, partition_key_hash
 from sluice.sources.shard_store import LATEST, SHARD_END, TRIM_HORIZON
 
 # Largest lease table broadcast to the record scan; leases grow with
 # applications x shards, never with records.  Beyond it the join shuffles.
 LEASE_BROADCAST_ROWS = 100_000
 
+# Largest shard map broadcast to the record scan; it grows with shards ever
+# opened, never with records.  Beyond it the join shuffles.
+SHARD_MAP_BROADCAST_ROWS = 100_000
+
 
 def shard_inventory(shards: DataFrame) -> DataFrame:
     """Per stream: shards listed (open and closed) and those still open."""
@@ -69,7 +74,8 @@ def consumer_lag(leases: DataFrame, records: DataFrame, broadcast_rows: int = LE
     keys = ["app_name", "stream_name", "shard_id"]
     floors = lease_floors(leases)
     active = floors.where(F.col("keeps_all") | F.col("floor").isNotNull()).select(*keys, "keeps_all", "floor")
-    if active.count() <= broadcast_rows:
+    small = active.count() <= broadcast_rows
+    if small:
         active = F.broadcast(active)
     pending = (
         records.select("stream_name", "shard_id", "seq_no")
@@ -78,7 +84,8 @@ def consumer_lag(leases: DataFrame, records: DataFrame, broadcast_rows: int = LE
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n_pending"))
     )
-    result = floors.join(pending, keys, "left")
+    # At most one row per active lease, so it is as small as the lease table.
+    result = floors.join(F.broadcast(pending) if small else pending, keys, "left")
     n_pending = (
         F.when(F.col("keeps_none"), F.lit(0))
         .when(F.col("keeps_all") | F.col("floor").isNotNull(), F.coalesce(F.col("n_pending"), F.lit(0)))
@@ -98,3 +105,42 @@ def validation_counts(batch: DataFrame, is_valid: str = "is_valid", group: str =
 def record_counts(batch: DataFrame, group: str = "batch_ms") -> DataFrame:
     """Rows per ``group``."""
     return batch.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+
+
+def shard_routing_audit(records: DataFrame, shards: DataFrame, broadcast_rows: int = SHARD_MAP_BROADCAST_ROWS) -> DataFrame:
+    """Per stream and shard: records, and how many of them the shard map says belong there.
+
+    A record belongs to its shard when the MD5 of its partition key lies in the
+    shard's hash-key range (``n_in_range``) and it arrived while the shard was
+    open, ``created_ts <= arrival_ts < closed_ts`` (``n_in_time``).
+    ``n_misrouted`` counts records failing either test, including records of
+    shards missing from the map.  The shard map is joined by broadcast after
+    its size is checked, and counts are aggregated map-side, so a hot shard
+    or key costs no single task more than its share of the scan.
+    """
+    bounds = shards.select(
+        "stream_name",
+        "shard_id",
+        decimal_to_hash_hex("hash_key_start").alias("key_low"),
+        decimal_to_hash_hex("hash_key_end").alias("key_high"),
+        "created_ts",
+        "closed_ts",
+    )
+    if bounds.count() <= broadcast_rows:
+        bounds = F.broadcast(bounds)
+    key = partition_key_hash("partition_key")
+    checked = records.select("stream_name", "shard_id", "arrival_ts", key.alias("key_hash")).join(
+        bounds, ["stream_name", "shard_id"], "left"
+    )
+    in_range = F.coalesce((F.col("key_hash") >= F.col("key_low")) & (F.col("key_hash") <= F.col("key_high")), F.lit(False))
+    in_time = F.coalesce(
+        (F.col("arrival_ts") >= F.col("created_ts"))
+        & (F.col("closed_ts").isNull() | (F.col("arrival_ts") < F.col("closed_ts"))),
+        F.lit(False),
+    )
+    return checked.groupBy("stream_name", "shard_id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(in_range).cast("bigint").alias("n_in_range"),
+        F.count_if(in_time).cast("bigint").alias("n_in_time"),
+        F.count_if(~(in_range & in_time)).cast("bigint").alias("n_misrouted"),
+    )

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.functions.payload import decode_utf8
+from sluice.functions.payload import USER_FIELDS, decode_utf8
+from sluice.operators import users
 from sluice.operators.union import union_all
 from sluice.sinks.csv import write_csv_run
 from sluice.sources import shard_store
 from sluice.sources.text import read_lines
-from sluice.streaming.landing import land_csv_batches
+from sluice.streaming.landing import STAMP, land_csv_batches, land_csv_split
 
 # Name of the file, inside an application's progress folder, that keeps the
 # start position resolved when the application first ran.
@@ -156,6 +157,44 @@ def stream_to_csv(
     )
 
 
+def user_stream_to_csv(
+    spark: SparkSession,
+    store: str,
+    stream_name: str,
+    users_root: str,
+    quarantine_root: str,
+    app_name: str,
+    progress_root: str,
+    starting_position: str = "latest",
+    trigger: dict | None = None,
+    formatted_root: str | None = None,
+    label: str | None = None,
+) -> StreamingQuery:
+    """Streaming job: split each micro-batch into user records and a quarantine.
+
+    Valid records land as four-column CSV under ``users_root``; malformed
+    payloads (with data) land as one-column CSV under ``quarantine_root``,
+    kept apart; with ``formatted_root`` the records' one-line text form lands
+    there too.  Each root gets one ``batch_ms=<ms>`` folder per micro-batch
+    that has rows for it.  The source is read once per batch.
+    """
+    checkpoint = progress_folder(progress_root, app_name)
+    stream = shard_stream(
+        spark, store, stream_name, starting_position, start_file=f"{checkpoint}/{stream_name}-{START_FILE}"
+    )
+    decoded = stream.select(decode_utf8("data").alias("value"))
+    outputs = {
+        users_root: lambda batch: users.parse_users(batch, keep=[STAMP]).select(*USER_FIELDS, STAMP),
+        quarantine_root: lambda batch: users.quarantine_users(batch, keep=[STAMP]).select("value", STAMP),
+    }
+    if formatted_root:
+        format_options = {"label": label} if label else {}
+        outputs[formatted_root] = lambda batch: users.format_users(batch, keep=[STAMP], **format_options).select(
+            "value", STAMP
+        )
+    return land_csv_split(decoded, outputs, checkpoint, trigger=trigger)
+
+
 def landing_folder_to_csv(
     spark: SparkSession,
     folder: str,

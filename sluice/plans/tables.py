@@ -74,6 +74,14 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def shard_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stream and shard: records whose key hash and arrival time agree with the shard map."""
+    configure(spark)
+    return audit.shard_routing_audit(
+        read_table(spark, tables_dir, "stream_records"), read_table(spark, tables_dir, "stream_shards")
+    )
+
+
 def payload_csv_copy(spark: SparkSession, tables_dir: str, keep_whitespace: bool = False) -> DataFrame:
     """Land every decoded payload as one-column CSV in a run folder; read it back.
 
@@ -123,3 +131,24 @@ SELECT stream_name, shard_id, seq_no,
        coalesce(len(string_split(rtrim(CAST(data AS VARCHAR), ','), ',')) = 4, false) AS is_valid
 FROM stream_records
 """
+
+ROUTING_PER_SHARD = """
+WITH bounds AS (
+  SELECT stream_name, shard_id,
+         lower(lpad(hex(CAST(hash_key_start AS UHUGEINT)), 32, '0')) AS key_low,
+         lower(lpad(hex(CAST(hash_key_end AS UHUGEINT)), 32, '0')) AS key_high,
+         created_ts, closed_ts
+  FROM stream_shards),
+checked AS (
+  SELECT r.stream_name, r.shard_id,
+         coalesce(md5(r.partition_key) BETWEEN b.key_low AND b.key_high, false) AS in_range,
+         coalesce(r.arrival_ts >= b.created_ts AND (b.closed_ts IS NULL OR r.arrival_ts < b.closed_ts), false) AS in_time
+  FROM stream_records r
+  LEFT JOIN bounds b ON r.stream_name = b.stream_name AND r.shard_id = b.shard_id)
+SELECT stream_name, shard_id, count(*) AS n_records,
+       count(*) FILTER (WHERE in_range) AS n_in_range,
+       count(*) FILTER (WHERE in_time) AS n_in_time,
+       count(*) FILTER (WHERE NOT (in_range AND in_time)) AS n_misrouted
+FROM checked
+GROUP BY stream_name, shard_id
+"""

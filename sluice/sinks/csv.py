@@ -37,10 +37,11 @@ def csv_options(keep_whitespace: bool = False, **options) -> dict:
     return merged
 
 
-def prepare_for_csv(df: DataFrame) -> DataFrame:
-    """Drop rows that would land nothing (all columns null) and normalise
-    line breaks inside string columns (see module docs)."""
-    all_null = reduce(lambda a, b: a & b, [F.col(name).isNull() for name in df.columns])
+def prepare_for_csv(df: DataFrame, partition_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Drop rows that would land nothing (all written columns null) and
+    normalise line breaks inside string columns (see module docs)."""
+    written = [name for name in df.columns if name not in partition_columns]
+    all_null = reduce(lambda a, b: a & b, [F.col(name).isNull() for name in written])
     return df.where(~all_null).select(
         *[
             csv_safe_line_breaks(field.name).alias(field.name) if isinstance(field.dataType, StringType) else F.col(field.name)

@@ -110,11 +110,17 @@ def _partition_value(name: str, key: str):
     return unquote(name[len(prefix):])
 
 
-def list_deliveries(root: str) -> list[tuple[int, bool]]:
-    """``[(number, committed)]`` of every delivery folder, by number."""
+def list_deliveries(root: str, known_committed: set | None = None) -> list[tuple[int, bool]]:
+    """``[(number, committed)]`` of every delivery folder, by number.
+
+    One listing of the root; the commit marker is only looked up for
+    deliveries not already in ``known_committed`` (a commit is permanent), and
+    newly seen commits are added to it.
+    """
     from pyarrow import fs as pafs
 
     filesystem, base = _filesystem(root)
+    known = known_committed if known_committed is not None else set()
     found = []
     for info in filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
         if info.type != pafs.FileType.Directory:
@@ -122,19 +128,25 @@ def list_deliveries(root: str) -> list[tuple[int, bool]]:
         value = _partition_value(posixpath.basename(info.path), "delivery")
         if value is None or not value.isdigit():
             continue
-        marker = filesystem.get_file_info(posixpath.join(info.path, "_SUCCESS"))
-        found.append((int(value), marker.type == pafs.FileType.File))
+        number = int(value)
+        committed = number in known
+        if not committed:
+            marker = filesystem.get_file_info(posixpath.join(info.path, "_SUCCESS"))
+            committed = marker.type == pafs.FileType.File
+            if committed:
+                known.add(number)
+        found.append((number, committed))
     return sorted(found)
 
 
-def last_committed_delivery(root: str) -> int:
+def last_committed_delivery(root: str, known_committed: set | None = None) -> int:
     """Highest delivery number such that it and all lower ones are committed.
 
     A delivery still being written holds back the ones after it, so they are
     read in order once it commits.  Returns -1 for an empty store.
     """
     last = -1
-    for number, committed in list_deliveries(root):
+    for number, committed in list_deliveries(root, known_committed):
         if not committed:
             break
         last = number
@@ -256,7 +268,7 @@ class ShardSlice(InputPartition):
         self.seq_floor = seq_floor
 
 
-def plan_slices(root, stream, start_spec, after, upto, max_bytes, listing_cache=None):
+def plan_slices(root, stream, start_spec, after, upto, max_bytes, listing_cache=None, known_committed=None):
     """Read tasks for deliveries ``after < n <= upto`` of ``stream``.
 
     Files are grouped per shard; a shard's files are packed into tasks of at
@@ -264,7 +276,7 @@ def plan_slices(root, stream, start_spec, after, upto, max_bytes, listing_cache=
     """
     cache = listing_cache if listing_cache is not None else {}
     per_shard: dict[str, list[tuple[str, int]]] = {}
-    for number, committed in list_deliveries(root):
+    for number, committed in list_deliveries(root, known_committed):
         if number <= after:
             continue
         if number > upto or not committed:
@@ -416,6 +428,7 @@ class _StreamReader(DataSourceStreamReader):
         self.schema = schema
         self._start = None
         self._listing: dict = {}
+        self._committed: set = set()
 
     def _start_spec(self) -> dict:
         if self._start is None:
@@ -433,14 +446,14 @@ class _StreamReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         self._start_spec()
-        return {"delivery": last_committed_delivery(self.root)}
+        return {"delivery": last_committed_delivery(self.root, self._committed)}
 
     def partitions(self, start: dict, end: dict):
         if end["delivery"] <= start["delivery"]:
             return []
         return plan_slices(
             self.root, self.stream, self._start_spec(), start["delivery"], end["delivery"],
-            self.max_bytes, self._listing,
+            self.max_bytes, self._listing, self._committed,
         )
 
     def read(self, partition):

@@ -178,3 +178,56 @@ def write_batch_metrics(
     if query_name:
         writer = writer.queryName(query_name)
     return writer.foreachBatch(store).start()
+
+
+class SplitBatchWriter:
+    """``foreachBatch`` function landing one batch into several CSV roots.
+
+    ``outputs`` maps a root to a function selecting that root's rows from
+    the stamped batch.  The batch is persisted once so the source is read
+    once however many roots it feeds.  Each root gets ``batch_ms=<ms>``
+    folders; a replayed batch replaces only its own stamp's folder (dynamic
+    partition overwrite), and a root with no rows for a batch gets no folder.
+    """
+
+    def __init__(self, outputs: dict[str, Callable[[DataFrame], DataFrame]], options: dict):
+        self.outputs = outputs
+        self.options = options
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for root, select in self.outputs.items():
+                rows = prepare_for_csv(select(batch), partition_columns=(STAMP,))
+                (
+                    rows.write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .options(**self.options)
+                    .partitionBy(STAMP)
+                    .csv(root)
+                )
+        finally:
+            batch.unpersist()
+
+
+def land_csv_split(
+    df: DataFrame,
+    outputs: dict[str, Callable[[DataFrame], DataFrame]],
+    checkpoint: str,
+    trigger: dict | None = None,
+    keep_whitespace: bool = False,
+    query_name: str | None = None,
+    **options,
+) -> StreamingQuery:
+    """Start a query landing each micro-batch of ``df`` into several roots.
+
+    ``outputs`` maps each root to a function of the stamped batch returning
+    the rows for it, which must keep the ``batch_ms`` column.  Read a root back
+    with ``read_landed(spark, root)``.
+    """
+    for root in outputs:
+        _check_apart(root, checkpoint)
+    writer = stamp_batches(df).writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.foreachBatch(SplitBatchWriter(outputs, csv_options(keep_whitespace, **options))).start()

@@ -68,6 +68,42 @@ def test_consumer_lag_scan_is_joined_by_broadcast(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_shard_routing_audit_against_brute_force(spark):
+    import hashlib
+
+    half = 2**127
+    shards = spark.createDataFrame(
+        [
+            ("s", "low", "0", str(half - 1), T0, None),
+            ("s", "high", str(half), str(2**128 - 1), T0, datetime(2025, 11, 5, tzinfo=timezone.utc)),
+        ],
+        "stream_name string, shard_id string, hash_key_start string, hash_key_end string,"
+        " created_ts timestamp, closed_ts timestamp",
+    )
+    keys = [f"user-{i}" for i in range(40)] + ["user-1 "]
+    arrivals = [T0, datetime(2025, 11, 6, tzinfo=timezone.utc)]
+    rows = [
+        ("s", shard, key, when)
+        for key in keys
+        for when in arrivals
+        for shard in ("low", "high", "gone")
+    ]
+    recs = spark.createDataFrame(rows, "stream_name string, shard_id string, partition_key string, arrival_ts timestamp")
+    got = {(r.shard_id): tuple(r)[2:] for r in audit.shard_routing_audit(recs, shards).collect()}
+
+    def owner(key, when):
+        value = int(hashlib.md5(key.encode("utf-8")).hexdigest(), 16)
+        shard = "low" if value < half else "high"
+        return shard, shard == "low" or when < datetime(2025, 11, 5, tzinfo=timezone.utc)
+
+    for shard in ("low", "high", "gone"):
+        mine = [(k, w) for _, s, k, w in rows if s == shard]
+        in_range = sum(1 for k, w in mine if owner(k, w)[0] == shard)
+        in_time = sum(1 for k, w in mine if shard != "gone" and (shard == "low" or w < datetime(2025, 11, 5, tzinfo=timezone.utc)))
+        routed = sum(1 for k, w in mine if owner(k, w) == (shard, True))
+        assert got[shard] == (len(mine), in_range, in_time, len(mine) - routed)
+
+
 def _duckdb(tables_dir):
     con = duckdb.connect()
     for name in ("stream_records", "stream_shards", "consumer_leases"):
@@ -81,6 +117,7 @@ def _duckdb(tables_dir):
         (tables.shard_inventory, tables.SHARDS_PER_STREAM),
         (tables.consumer_lag, tables.PENDING_PER_LEASE),
         (tables.user_validity, tables.VALIDITY_PER_RECORD),
+        (tables.shard_routing, tables.ROUTING_PER_SHARD),
     ],
 )
 def test_table_jobs_match_reference_sql(spark, tables_dir, job, sql):
