@@ -78,6 +78,9 @@ LATEST = "LATEST"
 SHARD_END = "SHARD_END"
 
 _DEFAULT_MAX_BYTES = 128 * 1024 * 1024
+# Rows per Arrow batch handed to Spark; payloads may be tens of kilobytes, so
+# this bounds a batch to some tens of megabytes.
+_BATCH_ROWS = 2048
 _PARTITION_COLUMNS = ("stream_name", "shard_id")
 
 
@@ -346,7 +349,7 @@ def read_slice(root: str, schema: StructType, part: ShardSlice):
     predicate = None
     if part.seq_floor is not None:
         predicate = pc.field("seq_no") > part.seq_floor
-    for batch in dataset.to_batches(columns=wanted, filter=predicate, batch_size=8192):
+    for batch in dataset.to_batches(columns=wanted, filter=predicate, batch_size=_BATCH_ROWS):
         rows = batch.num_rows
         if rows == 0:
             continue
