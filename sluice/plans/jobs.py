@@ -202,15 +202,18 @@ def landing_folder_to_csv(
     checkpoint: str,
     trigger: dict | None = None,
     layout: str = "partitioned",
+    **source_options,
 ) -> StreamingQuery:
     """Streaming form of :func:`text_to_csv`: land the lines of files as they arrive.
 
     Spark's file source remembers which files it has read (in ``checkpoint``),
-    so each file is landed once across restarts.
+    so each file is landed once across restarts.  ``source_options`` go to
+    the file source, e.g. ``maxFilesPerTrigger`` to bound a batch, or
+    ``maxFileAge`` when files land with old modification times (by default
+    files older than a week before the newest one seen are skipped).
     """
-    lines = (
-        spark.readStream.option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(F.make_valid_utf8("value").alias("value"))
-    )
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    for key, value in source_options.items():
+        reader = reader.option(key, str(value))
+    lines = reader.text(folder).select(F.make_valid_utf8("value").alias("value"))
     return land_csv_batches(lines, root, checkpoint, trigger=trigger, layout=layout)
