@@ -94,3 +94,17 @@ def test_progress_inside_the_output_root_is_refused(spark, workdir):
     frame = spark.readStream.format("rate").load()
     with pytest.raises(ValueError):
         land_csv_batches(frame, f"{workdir}/out", f"{workdir}/out/checkpoint")
+
+
+def test_command_line_runs_both_jobs(spark, workdir):
+    from sluice.__main__ import main
+
+    os.makedirs(f"{workdir}/in")
+    with open(f"{workdir}/in/users.csv", "wb") as handle:
+        handle.write(b"first_name,last_name,id,ip\n")
+    assert main(["text-to-csv", f"{workdir}/in", f"{workdir}/batch"]) == 0
+    assert len(stamped_folders(f"{workdir}/batch")) == 1
+    deliver(spark, f"{workdir}/store", ["x", "y"])
+    args = ["stream-to-csv", "app", "s", f"{workdir}/store", f"{workdir}/out", "--progress-root", f"{workdir}/p"]
+    assert main(args + ["--starting-position", "earliest", "--available-now", "--region", "nowhere-1"]) == 0
+    assert read_landed(spark, f"{workdir}/out").count() == 2
