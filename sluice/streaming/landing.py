@@ -25,7 +25,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -141,12 +141,17 @@ def read_landed(
 def number_batches(df: DataFrame, stamp: str = STAMP, name: str = "batch_no") -> DataFrame:
     """Replace the stamp by its zero-based rank among the distinct stamps.
 
-    Only the distinct stamps (one per micro-batch) are ranked; the rows are
-    joined back to them, so no rows are gathered in one task.
+    The distinct stamps (one per micro-batch, found with map-side partial
+    aggregation) are ranked on the driver and broadcast, their number now
+    known, so the rows are numbered by a map-side join: no shuffle of rows,
+    and a large batch is never gathered in one task.
     """
-    order = Window.orderBy(stamp)
-    ranks = df.select(stamp).distinct().select(stamp, (F.row_number().over(order) - 1).cast("int").alias(name))
-    return df.join(ranks, stamp).drop(stamp)
+    stamps = sorted(row[0] for row in df.select(stamp).distinct().collect())
+    ranks = df.sparkSession.createDataFrame(
+        [(value, index) for index, value in enumerate(stamps)],
+        f"{stamp} {df.schema[stamp].dataType.simpleString()}, {name} int",
+    )
+    return df.join(F.broadcast(ranks), stamp).drop(stamp)
 
 
 def write_batch_metrics(
