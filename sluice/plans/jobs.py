@@ -107,6 +107,21 @@ def lease_positions(leases: DataFrame, app_name: str, stream_name: str) -> dict[
     return {row.shard_id: row.checkpoint for row in rows}
 
 
+def _positions_for(stored_positions, stream_name: str, n_streams: int):
+    """Per-shard positions of one stream.
+
+    Shard ids repeat across streams, so with several streams the positions
+    must be given per stream: ``{stream: {shard: position}}``.
+    """
+    if not stored_positions:
+        return None
+    if all(isinstance(value, dict) for value in stored_positions.values()):
+        return stored_positions.get(stream_name)
+    if n_streams > 1:
+        raise ValueError("with several streams, give stored positions as {stream: {shard: position}}")
+    return stored_positions
+
+
 def stream_to_csv(
     spark: SparkSession,
     store: str,
@@ -129,7 +144,9 @@ def stream_to_csv(
     per application name; a restart continues after the last landed batch,
     and a crash before that replays the batch into the same folder.
     ``starting_position`` applies only when the application has no stored
-    progress; ``stored_positions`` imports per-shard progress kept elsewhere.
+    progress; ``stored_positions`` imports per-shard progress kept elsewhere
+    (``{shard: position}``, or ``{stream: {shard: position}}`` for several
+    streams).
     """
     names = [stream_names] if isinstance(stream_names, str) else list(stream_names)
     checkpoint = progress_folder(progress_root, app_name)
@@ -140,7 +157,7 @@ def stream_to_csv(
             name,
             starting_position,
             start_file=f"{checkpoint}/{name}-{START_FILE}",
-            stored_positions=stored_positions,
+            stored_positions=_positions_for(stored_positions, name, len(names)),
             **options,
         )
         for name in names

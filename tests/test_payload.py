@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from sluice.functions.payload import decode_utf8, field_count, format_user, is_valid_user, parse_user
 from sluice.operators import users
 
+# Byte strings, some deliberately invalid UTF-8, made up for the test.
 DECODING = [
     (b"Zo\xc3\xab", ["Zoë"]),
     (b"a\xffb", ["a\ufffdb"]),
@@ -54,6 +55,7 @@ def test_decoding_replaces_bad_bytes(spark):
 
 
 def test_valid_utf8_round_trips(spark):
+    # Made-up records for the test.
     texts = ["plain", "Zoë,Ægir,7,::1", "\ufeffbom", "tab\tand\nnewline", ""]
     df = spark.createDataFrame([(t.encode("utf-8"),) for t in texts], "data binary")
     back = [r.v for r in df.select(decode_utf8("data").alias("v")).collect()]

@@ -80,6 +80,7 @@ def test_shard_routing_audit_against_brute_force(spark):
         "stream_name string, shard_id string, hash_key_start string, hash_key_end string,"
         " created_ts timestamp, closed_ts timestamp",
     )
+    # Partition keys and hash ranges made up for the test.
     keys = [f"user-{i}" for i in range(40)] + ["user-1 "]
     arrivals = [T0, datetime(2025, 11, 6, tzinfo=timezone.utc)]
     rows = [

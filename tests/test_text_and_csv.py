@@ -11,6 +11,7 @@ from sluice.plans.jobs import text_to_csv
 from sluice.sinks.csv import read_csv, write_csv_run
 from sluice.sources.text import read_lines, read_numbered_lines
 
+# File contents (some with invalid UTF-8) made up for the test.
 LINES = [
     (b"\xef\xbb\xbfh1,h2\r\na,b\r\n", ["h1,h2", "a,b"]),
     (b"a\n\nc\rd\nlast", ["a", "", "c", "d", "last"]),
