@@ -41,7 +41,8 @@ Reader options (``spark.readStream.format("shardstore")``):
 ``maxBytesPerPartition``
     Upper bound of file bytes per read task (default 128 MiB).  Each task reads
     one shard; a shard with more new data than this is split over several tasks
-    so a hot shard does not serialise a large catch-up.
+    (a file larger than the bound is shared out by Parquet row groups) so a
+    hot shard does not serialise a large catch-up.
 ``regionName`` / ``endpointUrl``
     Accepted for interface parity with hosted stream services; the file store
     does not use them.
@@ -261,9 +262,14 @@ def _load_or_save_start(path: str, make) -> dict:
 
 
 class ShardSlice(InputPartition):
-    """Files of one shard to read in one task, with an optional sequence floor."""
+    """Files of one shard to read in one task, with an optional sequence floor.
 
-    def __init__(self, stream: str, shard: str, files: list[str], seq_floor):
+    ``files`` holds ``(path, part, parts)``: the task reads the file's row
+    groups whose index is ``part`` modulo ``parts`` (``0, 1`` for all of it),
+    so a file larger than a task's share is read by several tasks.
+    """
+
+    def __init__(self, stream: str, shard: str, files: list[tuple[str, int, int]], seq_floor):
         super().__init__((stream, shard))
         self.stream = stream
         self.shard = shard
@@ -294,13 +300,17 @@ def plan_slices(root, stream, start_spec, after, upto, max_bytes, listing_cache=
     slices = []
     for shard in sorted(per_shard):
         seq_floor = start_spec["shards"].get(shard, {}).get("seq")
-        chunk: list[str] = []
+        chunk: list[tuple[str, int, int]] = []
         chunk_bytes = 0
         for path, size in per_shard[shard]:
+            if size > max_bytes:
+                parts = -(-size // max_bytes)
+                slices.extend(ShardSlice(stream, shard, [(path, part, parts)], seq_floor) for part in range(parts))
+                continue
             if chunk and chunk_bytes + size > max_bytes:
                 slices.append(ShardSlice(stream, shard, chunk, seq_floor))
                 chunk, chunk_bytes = [], 0
-            chunk.append(path)
+            chunk.append((path, 0, 1))
             chunk_bytes += size
         if chunk:
             slices.append(ShardSlice(stream, shard, chunk, seq_floor))
@@ -338,32 +348,38 @@ def read_slice(root: str, schema: StructType, part: ShardSlice):
     """Yield Arrow record batches of one read task, in the requested schema."""
     import pyarrow as pa
     import pyarrow.compute as pc
-    import pyarrow.dataset as ds
+    import pyarrow.parquet as pq
 
     filesystem, _ = _filesystem(root)
     fields = [(f.name, _arrow_type(f.dataType)) for f in schema.fields]
     target = pa.schema(fields)
-    dataset = ds.dataset(part.files, format="parquet", filesystem=filesystem)
-    available = set(dataset.schema.names)
-    wanted = [name for name, _ in fields if name not in _PARTITION_COLUMNS and name in available]
-    predicate = None
-    if part.seq_floor is not None:
-        predicate = pc.field("seq_no") > part.seq_floor
-    for batch in dataset.to_batches(columns=wanted, filter=predicate, batch_size=_BATCH_ROWS):
-        rows = batch.num_rows
-        if rows == 0:
-            continue
-        columns = []
-        for name, arrow_type in fields:
-            if name == "stream_name":
-                columns.append(pa.array([part.stream] * rows, type=arrow_type))
-            elif name == "shard_id":
-                columns.append(pa.array([part.shard] * rows, type=arrow_type))
-            elif name in wanted:
-                columns.append(batch.column(name).cast(arrow_type))
-            else:
-                columns.append(pa.nulls(rows, type=arrow_type))
-        yield pa.RecordBatch.from_arrays(columns, schema=target)
+    for path, share, shares in part.files:
+        with filesystem.open_input_file(path) as handle:
+            parquet = pq.ParquetFile(handle)
+            available = set(parquet.schema_arrow.names)
+            wanted = [name for name, _ in fields if name not in _PARTITION_COLUMNS and name in available]
+            if part.seq_floor is not None and "seq_no" not in wanted:
+                wanted.append("seq_no")
+            groups = [index for index in range(parquet.num_row_groups) if index % shares == share]
+            if not groups:
+                continue
+            for batch in parquet.iter_batches(batch_size=_BATCH_ROWS, row_groups=groups, columns=wanted):
+                if part.seq_floor is not None:
+                    batch = batch.filter(pc.greater(batch.column("seq_no"), pa.scalar(part.seq_floor, pa.int64())))
+                rows = batch.num_rows
+                if rows == 0:
+                    continue
+                columns = []
+                for name, arrow_type in fields:
+                    if name == "stream_name":
+                        columns.append(pa.array([part.stream] * rows, type=arrow_type))
+                    elif name == "shard_id":
+                        columns.append(pa.array([part.shard] * rows, type=arrow_type))
+                    elif name in available:
+                        columns.append(batch.column(name).cast(arrow_type))
+                    else:
+                        columns.append(pa.nulls(rows, type=arrow_type))
+                yield pa.RecordBatch.from_arrays(columns, schema=target)
 
 
 # ---------------------------------------------------------------------------

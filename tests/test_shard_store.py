@@ -97,8 +97,26 @@ def test_one_task_per_shard_and_hot_shards_split(spark, workdir):
     spec = shard_store.resolve_start({"startingPosition": "earliest"}, 0)
     whole = shard_store.plan_slices(store, "s", spec, -1, 0, max_bytes=1 << 30)
     assert sorted(s.shard for s in whole) == ["cold", "hot"]
-    split = shard_store.plan_slices(store, "s", spec, -1, 0, max_bytes=1)
+    largest = max(os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(store) for f in fs if f.endswith(".parquet"))
+    split = shard_store.plan_slices(store, "s", spec, -1, 0, max_bytes=largest)
     assert sum(1 for s in split if s.shard == "hot") == 4
-    df = jobs.read_shards(spark, store, "s", maxBytesPerPartition=1)
+    df = jobs.read_shards(spark, store, "s", maxBytesPerPartition=largest)
     assert df.count() == 401
     assert df.where(F.col("shard_id") == "hot").select("seq_no").distinct().count() == 400
+
+
+def test_large_file_is_shared_out_by_row_groups(spark, workdir):
+    store = f"{workdir}/store"
+    rows = [("s", "hot", i, f"payload-{i:05d}-" + "x" * 200) for i in range(3000)]
+    frame = records(spark, rows).coalesce(1)
+    frame.write.option("parquet.block.size", 64 * 1024).partitionBy("stream_name", "shard_id").parquet(
+        f"{store}/delivery=0"
+    )
+    spec = shard_store.resolve_start({"startingPosition": "earliest"}, 0)
+    slices = shard_store.plan_slices(store, "s", spec, -1, 0, max_bytes=64 * 1024)
+    assert len(slices) > 1
+    df = jobs.read_shards(spark, store, "s", maxBytesPerPartition=64 * 1024)
+    got = sorted(r.seq_no for r in df.select("seq_no").collect())
+    assert got == list(range(3000))
+    floor = jobs.read_shards(spark, store, "s", maxBytesPerPartition=64 * 1024, startingSequenceNumbers='{"hot": "2990"}')
+    assert sorted(r.seq_no for r in floor.select("seq_no").collect()) == list(range(2991, 3000))
