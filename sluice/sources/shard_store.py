@@ -82,6 +82,9 @@ _DEFAULT_MAX_BYTES = 128 * 1024 * 1024
 # Rows per Arrow batch handed to Spark; payloads may be tens of kilobytes, so
 # this bounds a batch to some tens of megabytes.
 _BATCH_ROWS = 2048
+# Sequence numbers are stored as BIGINT; a stored position at or above the
+# largest one keeps nothing.
+_MAX_SEQ = 2**63 - 1
 _PARTITION_COLUMNS = ("stream_name", "shard_id")
 
 
@@ -223,7 +226,7 @@ def resolve_start(options: dict, latest: int) -> dict:
                 shards[shard] = {"after": -1, "seq": None}
             elif value.upper() in (LATEST, SHARD_END):
                 shards[shard] = {"after": latest, "seq": None}
-            elif value.isdigit():
+            elif value.isascii() and value.isdigit():
                 shards[shard] = {"after": -1, "seq": int(value)}
             else:
                 raise ValueError(f"bad stored position {value!r} for shard {shard!r}")
@@ -353,6 +356,8 @@ def read_slice(root: str, schema: StructType, part: ShardSlice):
     filesystem, _ = _filesystem(root)
     fields = [(f.name, _arrow_type(f.dataType)) for f in schema.fields]
     target = pa.schema(fields)
+    if part.seq_floor is not None and part.seq_floor >= _MAX_SEQ:
+        return
     for path, share, shares in part.files:
         with filesystem.open_input_file(path) as handle:
             parquet = pq.ParquetFile(handle)
