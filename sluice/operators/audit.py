@@ -144,3 +144,43 @@ def shard_routing_audit(records: DataFrame, shards: DataFrame, broadcast_rows: i
         F.count_if(in_time).cast("bigint").alias("n_in_time"),
         F.count_if(~(in_range & in_time)).cast("bigint").alias("n_misrouted"),
     )
+
+
+def producer_retries(records: DataFrame) -> DataFrame:
+    """Per stream: payloads a producer sent again under a new sequence number.
+
+    A retry is the same partition key and payload stored under more than one
+    distinct ``seq_no`` (exact re-deliveries share their ``seq_no`` and are not
+    retries; null payloads are left out).  Columns: ``n_retried`` pairs of key
+    and payload seen under several sequence numbers, ``n_extra_seq`` the
+    sequence numbers beyond the first summed over them, and
+    ``max_delay_s`` the longest time between the first and last arrival of one
+    such pair, in seconds.
+
+    Payloads are grouped by their MD5 and length rather than by their bytes,
+    so the shuffle carries 16-byte keys; grouping by key and payload spreads a
+    hot partition key over its many different payloads, and every level
+    aggregates map-side first.
+    """
+    signed = records.where(F.col("data").isNotNull()).select(
+        "stream_name",
+        "partition_key",
+        F.md5("data").alias("payload_md5"),
+        F.length("data").alias("payload_bytes"),
+        "seq_no",
+        "arrival_ts",
+    )
+    pair = ["stream_name", "partition_key", "payload_md5", "payload_bytes"]
+    per_seq = signed.groupBy(*pair, "seq_no").agg(
+        F.min("arrival_ts").alias("first_ts"), F.max("arrival_ts").alias("last_ts")
+    )
+    per_pair = per_seq.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("n_seq"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
+    retried = per_pair.where(F.col("n_seq") > 1)
+    delay = F.unix_micros("last_ts") - F.unix_micros("first_ts")
+    return retried.groupBy("stream_name").agg(
+        F.count(F.lit(1)).alias("n_retried"),
+        F.sum(F.col("n_seq") - 1).cast("bigint").alias("n_extra_seq"),
+        (F.max(delay) / F.lit(1_000_000.0)).alias("max_delay_s"),
+    )

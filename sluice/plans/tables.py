@@ -82,6 +82,12 @@ def shard_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stream: payloads retried by producers under new sequence numbers."""
+    configure(spark)
+    return audit.producer_retries(read_table(spark, tables_dir, "stream_records"))
+
+
 def payload_csv_copy(spark: SparkSession, tables_dir: str, keep_whitespace: bool = False) -> DataFrame:
     """Land every decoded payload as one-column CSV in a run folder; read it back.
 
@@ -152,3 +158,19 @@ SELECT stream_name, shard_id, count(*) AS n_records,
 FROM checked
 GROUP BY stream_name, shard_id
 """
+
+RETRIES_PER_STREAM = """
+WITH per_pair AS (
+  SELECT stream_name, partition_key, md5(data) AS payload_md5, octet_length(data) AS payload_bytes,
+         count(DISTINCT seq_no) AS n_seq, min(arrival_ts) AS first_ts, max(arrival_ts) AS last_ts
+  FROM stream_records
+  WHERE data IS NOT NULL
+  GROUP BY stream_name, partition_key, md5(data), octet_length(data))
+SELECT stream_name,
+       count(*) AS n_retried,
+       sum(n_seq - 1) AS n_extra_seq,
+       max(epoch_us(last_ts) - epoch_us(first_ts)) / 1000000.0 AS max_delay_s
+FROM per_pair
+WHERE n_seq > 1
+GROUP BY stream_name
+"""

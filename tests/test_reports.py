@@ -105,6 +105,28 @@ def test_shard_routing_audit_against_brute_force(spark):
         assert got[shard] == (len(mine), in_range, in_time, len(mine) - routed)
 
 
+def test_producer_retries(spark):
+    t1 = datetime(2025, 11, 3, 0, 0, 30, tzinfo=timezone.utc)
+    t2 = datetime(2025, 11, 3, 2, 0, 0, tzinfo=timezone.utc)
+    # Keys and payloads made up for the test.
+    rows = [
+        ("s", "a", 1, "k1", T0, b"p"),
+        ("s", "a", 1, "k1", T0, b"p"),
+        ("s", "a", 2, "k1", t1, b"p"),
+        ("s", "a", 3, "k1", t2, b"p"),
+        ("s", "a", 4, "k2", t1, b"p"),
+        ("s", "b", 5, "k1", t2, b"q"),
+        ("s", "b", 6, "k3", T0, None),
+        ("s", "b", 7, "k3", t2, None),
+        ("t", "a", 1, "k1", T0, b"p"),
+    ]
+    recs = spark.createDataFrame(
+        rows, "stream_name string, shard_id string, seq_no bigint, partition_key string, arrival_ts timestamp, data binary"
+    )
+    got = sorted(tuple(r) for r in audit.producer_retries(recs).collect())
+    assert got == [("s", 1, 2, 7200.0)]
+
+
 def _duckdb(tables_dir):
     con = duckdb.connect()
     for name in ("stream_records", "stream_shards", "consumer_leases"):
@@ -119,6 +141,7 @@ def _duckdb(tables_dir):
         (tables.consumer_lag, tables.PENDING_PER_LEASE),
         (tables.user_validity, tables.VALIDITY_PER_RECORD),
         (tables.shard_routing, tables.ROUTING_PER_SHARD),
+        (tables.producer_retry_report, tables.RETRIES_PER_STREAM),
     ],
 )
 def test_table_jobs_match_reference_sql(spark, tables_dir, job, sql):
