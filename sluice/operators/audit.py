@@ -28,13 +28,16 @@ def shard_inventory(shards: DataFrame) -> DataFrame:
 def shard_read_audit(records: DataFrame) -> DataFrame:
     """Per stream and shard: records, distinct sequence numbers, range, null and empty payloads.
 
-    Aggregates in two steps: first per sequence number (copies collapse
-    map-side, and a hot shard spreads over many tasks), then per shard.
+    ``records`` carries ``data`` or, when only sizes were kept, ``data_bytes``
+    (the payload length, null for a null payload).  Aggregates in two steps:
+    first per sequence number (copies collapse map-side, and a hot shard
+    spreads over many tasks), then per shard.
     """
+    size = F.length("data") if "data" in records.columns else F.col("data_bytes")
     per_seq = records.groupBy("stream_name", "shard_id", "seq_no").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("data").isNull()).alias("n_null"),
-        F.count_if(F.length("data") == 0).alias("n_empty"),
+        F.count_if(size.isNull()).alias("n_null"),
+        F.count_if(size == 0).alias("n_empty"),
     )
     return per_seq.groupBy("stream_name", "shard_id").agg(
         F.sum("n").cast("bigint").alias("n_records"),
