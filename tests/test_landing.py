@@ -108,3 +108,59 @@ def test_command_line_runs_both_jobs(spark, workdir):
     args = ["stream-to-csv", "app", "s", f"{workdir}/store", f"{workdir}/out", "--progress-root", f"{workdir}/p"]
     assert main(args + ["--starting-position", "earliest", "--available-now", "--region", "nowhere-1"]) == 0
     assert read_landed(spark, f"{workdir}/out").count() == 2
+
+
+def _drain_query(query):
+    try:
+        query.awaitTermination(300)
+    except StreamingQueryException:
+        pass
+    return query
+
+
+def test_landing_folder_lands_each_file_once(spark, workdir):
+    folder, root, check = f"{workdir}/in", f"{workdir}/out", f"{workdir}/progress"
+    os.makedirs(f"{folder}/dt=1")
+    with open(f"{folder}/dt=1/a.csv", "wb") as handle:
+        handle.write(b"\xef\xbb\xbfh1,h2\r\none\r\n")
+    _drain_query(jobs.landing_folder_to_csv(spark, folder, root, check, trigger={"availableNow": True}))
+    _drain_query(jobs.landing_folder_to_csv(spark, folder, root, check, trigger={"availableNow": True}))
+    os.makedirs(f"{folder}/dt=2")
+    with open(f"{folder}/dt=2/b.csv", "wb") as handle:
+        handle.write(b"two\rthree")
+    with open(f"{folder}/dt=2/empty.csv", "wb"):
+        pass
+    _drain_query(jobs.landing_folder_to_csv(spark, folder, root, check, trigger={"availableNow": True}))
+    landed = number_batches(read_landed(spark, root))
+    assert sorted(tuple(r) for r in landed.select("batch_no", "value").collect()) == [
+        (0, "h1,h2"),
+        (0, "one"),
+        (1, "three"),
+        (1, "two"),
+    ]
+
+
+def test_user_stream_splits_records_and_quarantine(spark, workdir):
+    store, progress = f"{workdir}/store", f"{workdir}/progress"
+    roots = {name: f"{workdir}/{name}" for name in ("users", "quarantine", "formatted")}
+
+    def run():
+        return _drain_query(
+            jobs.user_stream_to_csv(
+                spark, store, "s", roots["users"], roots["quarantine"], "users", progress, "earliest",
+                trigger={"availableNow": True}, formatted_root=roots["formatted"],
+            )
+        )
+
+    # Payloads made up for the test.
+    deliver(spark, store, ["Ada,Byron,7,10.0.0.7", "a,b,c", None, "x,y,z,w,,"])
+    assert run().exception() is None
+    deliver(spark, store, ["bad"])
+    assert run().exception() is None
+    users_back = read_landed(spark, roots["users"], columns=("first_name", "last_name", "id", "ip"))
+    assert sorted(tuple(r)[1:] for r in users_back.collect()) == [("Ada", "Byron", "7", "10.0.0.7"), ("x", "y", "z", "w")]
+    assert len(stamped_folders(roots["users"])) == 1
+    quarantine = number_batches(read_landed(spark, roots["quarantine"]))
+    assert sorted(tuple(r) for r in quarantine.select("batch_no", "value").collect()) == [(0, "a,b,c"), (1, "bad")]
+    formatted = [r.value for r in read_landed(spark, roots["formatted"]).collect()]
+    assert "org.example.User{firstName='Ada', lastName='Byron', id='7', ip='10.0.0.7'}" in formatted
