@@ -164,3 +164,13 @@ def test_user_stream_splits_records_and_quarantine(spark, workdir):
     assert sorted(tuple(r) for r in quarantine.select("batch_no", "value").collect()) == [(0, "a,b,c"), (1, "bad")]
     formatted = [r.value for r in read_landed(spark, roots["formatted"]).collect()]
     assert "org.example.User{firstName='Ada', lastName='Byron', id='7', ip='10.0.0.7'}" in formatted
+
+
+def test_stored_positions_are_given_per_stream_when_there_are_several():
+    from sluice.plans.jobs import _positions_for
+
+    assert _positions_for({"a": "1"}, "s", 1) == {"a": "1"}
+    assert _positions_for({"s": {"a": "1"}, "t": {"a": "2"}}, "t", 2) == {"a": "2"}
+    assert _positions_for(None, "s", 2) is None
+    with pytest.raises(ValueError):
+        _positions_for({"a": "1"}, "s", 2)
