@@ -9,7 +9,7 @@ replaced by U+FFFD.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _LINE_END = r"\r\n|\r|\n"
@@ -63,15 +63,26 @@ def split_lines(text: Column) -> Column:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``path``, ``line_no`` (1-based) and ``value`` of every line under ``path``.
 
-    Line numbers need each file whole, so every file is one task's row here;
-    that suits landed files of up to some hundreds of megabytes.  Use
-    :func:`read_lines` when positions are not needed.
+    Built on the same splittable line reader as :func:`read_lines`, so a file
+    of any size is read by many tasks.  A split's lines are read one after
+    another by one task, so a line's number is the count of lines in the
+    file's earlier splits (a running sum over one small row per split) plus
+    its position within its split (from ``monotonically_increasing_id``,
+    which counts up through a task's rows).  No line is shuffled by value and
+    no file is gathered in one task.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    files = raw.select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = raw.select(
         relative_path(F.col("_metadata.file_path"), path).alias("path"),
-        split_lines(F.make_valid_utf8("value")).alias("lines"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.make_valid_utf8("value").alias("value"),
     )
-    return files.select("path", F.posexplode("lines").alias("pos", "value")).select(
-        "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
+    splits = lines.groupBy("path", "block").agg(F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(
+        "path", "block", "first_pos", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before")
     )
+    numbered = lines.join(starts, ["path", "block"])
+    line_no = F.col("lines_before") + (F.col("pos") - F.col("first_pos")) + 1
+    return numbered.select("path", line_no.cast("bigint").alias("line_no"), "value")

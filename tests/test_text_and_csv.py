@@ -118,3 +118,21 @@ def test_text_to_csv_job(spark, workdir, capsys):
     assert sorted(r.value or "" for r in read_csv(spark, landed).collect()) == sorted(
         ["first_name,last_name,id,ip", "a,b,c,d", "", "x"]
     )
+
+
+def test_line_numbers_hold_across_file_splits(spark, workdir):
+    # A file far larger than a split, so several tasks read it.
+    content = b"\xef\xbb\xbf" + b"".join(b"line %d,with,some,text\r\n" % i for i in range(500)) + b"last"
+    _stage(f"{workdir}/in", [content, b"a\rb\n\nc"])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = sorted((r.path, r.line_no, r.value) for r in read_numbered_lines(spark, f"{workdir}/in").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = [f"line {i},with,some,text" for i in range(500)] + ["last"]
+    want = sorted(
+        [("inbound/dt=0/part-0.csv", i + 1, v) for i, v in enumerate(big)]
+        + [("inbound/dt=1/part-1.csv", i + 1, v) for i, v in enumerate(["a", "b", "", "c"])]
+    )
+    assert got == want
