@@ -9,19 +9,29 @@ from pyspark.sql import SparkSession
 
 # Settings the ingestion jobs are written for.  They are safe for any session:
 # adaptive execution re-plans joins and partition counts from runtime sizes,
-# and times are read and printed in UTC.
+# and times are read and printed in UTC.  One concurrent output writer lets a
+# task whose rows share one partition value (a landed micro-batch and its
+# single batch_ms) write without first sorting its rows; tasks seeing more
+# values fall back to the usual sort.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.maxConcurrentOutputFileWriters": "1",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`RECOMMENDED_CONF` to a session that has not set them."""
+    """Fill in :data:`RECOMMENDED_CONF` where the session has no value.
+
+    Settings with a value (Spark's own defaults included) are kept, except
+    that the concurrent output writers are raised from their default of 0.
+    The jobs do not depend on the session time zone.
+    """
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
+        current = spark.conf.get(key, None)
+        if current is None or (key == "spark.sql.maxConcurrentOutputFileWriters" and current == "0"):
             spark.conf.set(key, value)
     return spark
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sluice.plans import jobs
+from sluice.session import configure
 from sluice.sources import shard_store
 from sluice.streaming.landing import land_csv_batches, number_batches, read_landed
 
@@ -23,6 +24,7 @@ def stamped_folders(root):
 
 
 def run(spark, store, root, progress, layout="partitioned", after_write=None, app="app"):
+    configure(spark)
     query = jobs.stream_to_csv(
         spark, store, "s", root, app, progress, "earliest",
         trigger={"availableNow": True}, layout=layout, after_write=after_write,
