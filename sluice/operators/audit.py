@@ -149,12 +149,13 @@ def shard_routing_audit(records: DataFrame, shards: DataFrame, broadcast_rows: i
     )
 
 
-def producer_retries(records: DataFrame) -> DataFrame:
-    """Per stream: payloads a producer sent again under a new sequence number.
+def repeated_payloads(records: DataFrame) -> DataFrame:
+    """Per stream: partition keys and payloads stored under several sequence numbers.
 
-    A retry is the same partition key and payload stored under more than one
-    distinct ``seq_no`` (exact re-deliveries share their ``seq_no`` and are not
-    retries; null payloads are left out).  Columns: ``n_retried`` pairs of key
+    A producer's retry looks like this, and so does a user who sends the same
+    record again; the records alone cannot tell them apart.  Exact
+    re-deliveries share their ``seq_no`` and do not count; null payloads are
+    left out.  Columns: ``n_repeated`` pairs of key
     and payload seen under several sequence numbers, ``n_extra_seq`` the
     sequence numbers beyond the first summed over them, and
     ``max_delay_s`` the longest time between the first and last arrival of one
@@ -183,7 +184,7 @@ def producer_retries(records: DataFrame) -> DataFrame:
     retried = per_pair.where(F.col("n_seq") > 1)
     delay = F.unix_micros("last_ts") - F.unix_micros("first_ts")
     return retried.groupBy("stream_name").agg(
-        F.count(F.lit(1)).alias("n_retried"),
+        F.count(F.lit(1)).alias("n_repeated"),
         F.sum(F.col("n_seq") - 1).cast("bigint").alias("n_extra_seq"),
         (F.max(delay) / F.lit(1_000_000.0)).alias("max_delay_s"),
     )

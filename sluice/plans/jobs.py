@@ -8,6 +8,7 @@ every executor can reach.
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def text_to_csv(spark: SparkSession, source: str, root: str, run_ms: int | None
     it to ``<root>/<run_ms>`` (the clock at start by default), failing if that
     folder exists.  Returns the folder written.
     """
+    run_ms = int(time.time() * 1000) if run_ms is None else run_ms
     lines = read_lines(spark, source)
     if show_schema:
         lines.printSchema()
@@ -225,11 +227,10 @@ def landing_folder_to_csv(
 
     Spark's file source remembers which files it has read (in ``checkpoint``),
     so each file is landed once across restarts.  ``source_options`` go to
-    the file source, e.g. ``maxFilesPerTrigger`` to bound a batch, or
-    ``maxFileAge`` when files land with old modification times (by default
-    files older than a week before the newest one seen are skipped).
+    the file source, e.g. ``maxFilesPerTrigger`` to bound a batch.
+    Files land whatever their modification time, unless ``maxFileAge`` is given.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "100000d")
     for key, value in source_options.items():
         reader = reader.option(key, str(value))
     lines = reader.text(folder).select(F.make_valid_utf8("value").alias("value"))

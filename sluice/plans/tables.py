@@ -82,10 +82,10 @@ def shard_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per stream: payloads retried by producers under new sequence numbers."""
+def repeated_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stream: payloads stored again under new sequence numbers."""
     configure(spark)
-    return audit.producer_retries(read_table(spark, tables_dir, "stream_records"))
+    return audit.repeated_payloads(read_table(spark, tables_dir, "stream_records"))
 
 
 def payload_csv_copy(spark: SparkSession, tables_dir: str, keep_whitespace: bool = False) -> DataFrame:
@@ -159,7 +159,7 @@ FROM checked
 GROUP BY stream_name, shard_id
 """
 
-RETRIES_PER_STREAM = """
+REPEATS_PER_STREAM = """
 WITH per_pair AS (
   SELECT stream_name, partition_key, md5(data) AS payload_md5, octet_length(data) AS payload_bytes,
          count(DISTINCT seq_no) AS n_seq, min(arrival_ts) AS first_ts, max(arrival_ts) AS last_ts
@@ -167,7 +167,7 @@ WITH per_pair AS (
   WHERE data IS NOT NULL
   GROUP BY stream_name, partition_key, md5(data), octet_length(data))
 SELECT stream_name,
-       count(*) AS n_retried,
+       count(*) AS n_repeated,
        sum(n_seq - 1) AS n_extra_seq,
        max(epoch_us(last_ts) - epoch_us(first_ts)) / 1000000.0 AS max_delay_s
 FROM per_pair

@@ -55,6 +55,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -99,6 +100,8 @@ def _filesystem(uri: str):
 
     from pyarrow import fs as pafs
 
+    # Hadoop's names for S3 mean the same store.
+    uri = re.sub("^s3[an]://", "s3://", uri)
     if "://" in uri:
         return pafs.FileSystem.from_uri(uri)
     if uri.startswith("file:"):
@@ -506,12 +509,28 @@ def append_delivery(df, root: str, delivery: int | None = None) -> int:
     """Append ``df`` (record columns) to the store as the next delivery.
 
     The write is a normal distributed Spark write partitioned by stream and
-    shard; it fails rather than overwrite if another producer took the same
-    delivery number.  Returns the delivery number.
+    shard.  It goes to a hidden folder, which takes its delivery number only
+    when it is complete, so a failed write holds nothing back.  If another
+    producer takes the same number first, the next one is tried; a number
+    asked for by ``delivery`` must be free.  Returns the delivery number.
     """
-    if delivery is None:
+    from pyarrow import fs as pafs
+
+    filesystem, base = _filesystem(root)
+
+    def taken(number: int) -> bool:
+        return filesystem.get_file_info(posixpath.join(base, f"delivery={number}")).type != pafs.FileType.NotFound
+
+    if delivery is not None and taken(delivery):
+        raise FileExistsError(f"{root} already has delivery {delivery}")
+    written = f"_writing-{uuid.uuid4().hex}"
+    df.write.partitionBy(*_PARTITION_COLUMNS).parquet(f"{root.rstrip('/')}/{written}")
+    while True:
         existing = list_deliveries(root)
-        delivery = existing[-1][0] + 1 if existing else 0
-    target = root.rstrip("/") + f"/delivery={delivery}"
-    df.write.mode("errorifexists").partitionBy(*_PARTITION_COLUMNS).parquet(target)
-    return delivery
+        number = delivery if delivery is not None else (existing[-1][0] + 1 if existing else 0)
+        try:
+            filesystem.move(posixpath.join(base, written), posixpath.join(base, f"delivery={number}"))
+            return number
+        except OSError:
+            if delivery is not None or not taken(number):
+                raise

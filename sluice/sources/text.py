@@ -29,7 +29,8 @@ def _root_path(root: str) -> str:
 
 def relative_path(file_uri: Column, root: str) -> Column:
     """Path of a scanned file relative to the folder ``root`` that was read."""
-    decoded = F.url_decode(file_uri)
+    # In a path, unlike in a form, a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
     pattern = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?\Q" + _root_path(root) + r"/\E(.*)$"
     return F.regexp_extract(decoded, pattern, 1)
 

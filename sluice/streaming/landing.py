@@ -93,12 +93,36 @@ def land_csv_batches(
         writer = writer.queryName(query_name)
     opts = csv_options(keep_whitespace, **options)
     if layout == "partitioned":
+        if after_write is not None:
+            raise ValueError("after_write needs the flat layout: Spark's own file sink has no such hook")
+        _check_sink_log(root, checkpoint)
         return writer.format("csv").options(**opts).partitionBy(STAMP).start(root)
     if layout == "flat":
         return writer.foreachBatch(FlatBatchWriter(root, opts, after_write)).start()
     raise ValueError(f"layout must be partitioned or flat, not {layout!r}")
 
 
+def _check_sink_log(root: str, checkpoint: str) -> None:
+    """Refuse a root that another application's file sink wrote.
+
+    The sink skips batch numbers its log already has, and new progress starts
+    again at 0, so the batches of a second application would be lost.
+    """
+    from pyarrow import fs as pafs
+
+    from sluice.sources.shard_store import _filesystem
+
+    def exists(folder: str, name: str) -> bool:
+        filesystem, base = _filesystem(folder)
+        return filesystem.get_file_info(posixpath.join(base, name)).type != pafs.FileType.NotFound
+
+    if exists(root, "_spark_metadata") and not exists(checkpoint, "metadata"):
+        raise ValueError(
+            f"{root} holds batches of another application; give each application a root of its own"
+            " or use the flat layout"
+        )
+
+
 def _committed_flat_folders(root: str) -> list[str]:
     from pyarrow import fs as pafs
 

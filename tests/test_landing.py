@@ -176,3 +176,24 @@ def test_stored_positions_are_given_per_stream_when_there_are_several():
     assert _positions_for(None, "s", 2) is None
     with pytest.raises(ValueError):
         _positions_for({"a": "1"}, "s", 2)
+
+
+def test_second_application_on_a_used_root_is_refused(spark, workdir):
+    store, root = f"{workdir}/store", f"{workdir}/out"
+    deliver(spark, store, ["a,b,c,d"])
+    run(spark, store, root, f"{workdir}/progress", app="first")
+    with pytest.raises(ValueError, match="another application"):
+        run(spark, store, root, f"{workdir}/progress", app="second")
+    run(spark, store, root, f"{workdir}/progress", app="first")
+
+
+def test_files_with_old_modification_times_land(spark, workdir):
+    folder, root, progress = f"{workdir}/in", f"{workdir}/out", f"{workdir}/progress"
+    os.makedirs(folder)
+    for name, age in (("new.csv", 0), ("old.csv", 30 * 86400)):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+            file.write(name)
+        at = datetime.now(timezone.utc).timestamp() - age
+        os.utime(f"{folder}/{name}", (at, at))
+        jobs.landing_folder_to_csv(spark, folder, root, progress, {"availableNow": True}).awaitTermination(300)
+    assert sorted(r.value for r in read_landed(spark, root).select("value").collect()) == ["new.csv", "old.csv"]

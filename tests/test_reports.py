@@ -105,7 +105,7 @@ def test_shard_routing_audit_against_brute_force(spark):
         assert got[shard] == (len(mine), in_range, in_time, len(mine) - routed)
 
 
-def test_producer_retries(spark):
+def test_repeated_payloads(spark):
     t1 = datetime(2025, 11, 3, 0, 0, 30, tzinfo=timezone.utc)
     t2 = datetime(2025, 11, 3, 2, 0, 0, tzinfo=timezone.utc)
     # Keys and payloads made up for the test.
@@ -123,7 +123,7 @@ def test_producer_retries(spark):
     recs = spark.createDataFrame(
         rows, "stream_name string, shard_id string, seq_no bigint, partition_key string, arrival_ts timestamp, data binary"
     )
-    got = sorted(tuple(r) for r in audit.producer_retries(recs).collect())
+    got = sorted(tuple(r) for r in audit.repeated_payloads(recs).collect())
     assert got == [("s", 1, 2, 7200.0)]
 
 
@@ -141,7 +141,7 @@ def _duckdb(tables_dir):
         (tables.consumer_lag, tables.PENDING_PER_LEASE),
         (tables.user_validity, tables.VALIDITY_PER_RECORD),
         (tables.shard_routing, tables.ROUTING_PER_SHARD),
-        (tables.producer_retry_report, tables.RETRIES_PER_STREAM),
+        (tables.repeated_payload_report, tables.REPEATS_PER_STREAM),
     ],
 )
 def test_table_jobs_match_reference_sql(spark, tables_dir, job, sql):

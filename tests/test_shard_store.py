@@ -4,6 +4,7 @@ import json
 import os
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import jobs
@@ -120,3 +121,21 @@ def test_large_file_is_shared_out_by_row_groups(spark, workdir):
     assert got == list(range(3000))
     floor = jobs.read_shards(spark, store, "s", maxBytesPerPartition=64 * 1024, startingSequenceNumbers='{"hot": "2990"}')
     assert sorted(r.seq_no for r in floor.select("seq_no").collect()) == list(range(2991, 3000))
+
+
+def test_failed_append_holds_nothing_back(spark, workdir):
+    store = f"{workdir}/store"
+    failing = records(spark, [("s", "a", 1, "x")]).withColumn("seq_no", F.expr("bigint(raise_error('made to fail'))"))
+    with pytest.raises(Exception, match="made to fail"):
+        shard_store.append_delivery(failing, store)
+    assert shard_store.append_delivery(records(spark, [("s", "a", 2, "y")]), store) == 0
+    assert [r.seq_no for r in jobs.read_shards(spark, store, "s").collect()] == [2]
+
+
+def test_hadoop_names_of_s3_are_understood(monkeypatch):
+    from pyarrow import fs
+
+    seen = []
+    monkeypatch.setattr(fs, "FileSystem", type("Asked", (), {"from_uri": staticmethod(seen.append)}))
+    shard_store._filesystem("s3a://bucket/streams?region=eu-west-1")
+    assert seen == ["s3://bucket/streams?region=eu-west-1"]

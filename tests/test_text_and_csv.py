@@ -136,3 +136,18 @@ def test_line_numbers_hold_across_file_splits(spark, workdir):
         + [("inbound/dt=1/part-1.csv", i + 1, v) for i, v in enumerate(["a", "b", "", "c"])]
     )
     assert got == want
+
+
+def test_paths_keep_plus_percent_and_spaces(spark, workdir):
+    import os
+
+    from sluice.sources.text import read_numbered_lines
+
+    folder = f"{workdir}/a+b %c"
+    os.makedirs(folder)
+    names = ["x+y.csv", "x y.csv", "x%20y.csv"]
+    for name in names:
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+            file.write("one\ntwo")
+    got = sorted(tuple(r) for r in read_numbered_lines(spark, folder).select("path", "line_no").collect())
+    assert got == sorted((name, n) for name in names for n in (1, 2))
