@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-KEPT_PIECES = 400_000
-KEPT_STATES = 200_000
+KEPT_PIECES = 250_000
+KEPT_STATES = 60_000
 
 
 def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
@@ -193,7 +193,7 @@ def decode(ids: Column, rank_path: str) -> Column:
     def to_text(column: pa.Array) -> pa.Array:
         own = codec(rank_file, SPLIT_PATTERN)
         ends = np.concatenate(([0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
-        values = column.flatten().to_pylist()
-        return pa.array([own.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+        values = column.flatten().to_numpy(zero_copy_only=False)
+        return pa.array([own.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return to_text(ids)
