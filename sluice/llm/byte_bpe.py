@@ -24,17 +24,20 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-KEPT_PIECES = 400_000
-KEPT_STATES = 200_000
+KEPT_PIECES = 200_000
+KEPT_STATES = 120_000
+# Texts encoded before their Python strings are let go.
+TEXTS_AT_ONCE = 256
+NEVER = 1 << 62
 
 
-def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Plain BPE: join the adjacent pair of lowest rank, leftmost first, until none is known."""
+def merge_by_rank(piece: bytes, ranks: dict[bytes, int], below: int = NEVER) -> list[bytes]:
+    """Plain BPE: join the adjacent pair of lowest rank, leftmost first, while that rank is under ``below``."""
     parts = [piece[i : i + 1] for i in range(len(piece))]
     while len(parts) > 1:
-        known = [(ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+        known = [(ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
         rank, i = min(known)
-        if rank == 1 << 62:
+        if rank >= below:
             break
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
     return parts
@@ -56,6 +59,7 @@ class Transducer:
         self.bytes_of = {i: token for token, i in ranks.items()}
         self.starts = {token[:i] for token in ranks for i in range(1, len(token))}
         self.side_by_side: dict[tuple[int, int], bool] = {}
+        self.halves: dict[int, tuple[int, ...]] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -64,13 +68,43 @@ class Transducer:
         self.number_of = {start: 0}
         self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
 
+    def _halves(self, token: int) -> tuple[int, ...]:
+        """The two tokens that the last merge joined; none for a single byte."""
+        known = self.halves.get(token)
+        if known is None:
+            own = self.bytes_of[token]
+            parts = merge_by_rank(own, self.ranks, below=token) if len(own) > 1 else []
+            known = self.halves[token] = tuple(self.ranks[part] for part in parts)
+        return known
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the joined bytes of two tokens gives the two back.
+
+        Merges are undone from the last to the first.  The tokens that then
+        touch at the border must not have a merge of their own that comes
+        before the one just undone.
+        """
+        undone = NEVER
+        while self.ranks.get(self.bytes_of[left] + self.bytes_of[right], NEVER) >= undone:
+            # Of equal merges the left one came first, so the right one is undone first.
+            last = max(left, right)
+            halves = self._halves(last)
+            if not halves:
+                return True
+            if len(halves) != 2:
+                return False
+            if left > right:
+                undone, left = last, halves[1]
+            else:
+                undone, right = last + 1, halves[0]
+        return False
+
     def _fits(self, left: int, right: int) -> bool:
         if left < 0:
             return True
         known = self.side_by_side.get((left, right))
         if known is None:
-            pair = [self.bytes_of[left], self.bytes_of[right]]
-            known = merge_by_rank(pair[0] + pair[1], self.ranks) == pair
+            known = self._stay_apart(left, right)
             if len(self.side_by_side) >= 4 * KEPT_STATES:
                 self.side_by_side.clear()
             self.side_by_side[left, right] = known
@@ -86,14 +120,17 @@ class Transducer:
             if since in self.starts:
                 live.append((since, before, pending))
         live.append(end)
-        agreed = os.path.commonprefix([pending for _, _, pending in live])
-        after = tuple((since, before, pending[len(agreed) :]) for since, before, pending in live)
+        agreed: tuple[int, ...] = ()
+        if live[0][2]:
+            agreed = tuple(os.path.commonprefix([pending for _, _, pending in live]))
+            live = [(since, before, pending[len(agreed) :]) for since, before, pending in live]
+        after = tuple(live)
         number = self.number_of.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
             self.steps.append({})
-        self.steps[state][byte] = number, tuple(agreed)
-        return number, tuple(agreed)
+        self.steps[state][byte] = number, agreed
+        return number, agreed
 
     def encode(self, piece: bytes) -> list[int]:
         if len(self.states) > KEPT_STATES:
@@ -178,9 +215,12 @@ def encode(text: Column, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
         own = codec(rank_file, pattern)
-        ids = [own.encode(text) if text else b"" for text in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        ids, ends = bytearray(), [0]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist():
+                ids += own.encode(text) if text else b""
+                ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
 
     return to_ids(text)
 
