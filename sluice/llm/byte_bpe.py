@@ -49,24 +49,41 @@ class Transducer:
     The tokens of a prefix are those of a shorter prefix plus one token, and
     two tokens may stand side by side exactly when merging their joined bytes
     gives the two back.  A state therefore keeps, for each earlier position
-    from which a longer token may still start, the bytes read since then, the
-    token before it and the tokens not yet emitted.  What all positions agree
+    from which a longer token may still start, the bytes read since then (as a
+    node of the vocabulary's trie), the token before it and the tokens not yet emitted.  What all positions agree
     on is emitted.  The longest token bounds the lookahead.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {i: token for token, i in ranks.items()}
-        self.starts = {token[:i] for token in ranks for i in range(1, len(token))}
+        self._grow_trie()
         self.side_by_side: dict[tuple[int, int], bool] = {}
         self.halves: dict[int, tuple[int, ...]] = {}
         self._reset()
 
+    def _grow_trie(self) -> None:
+        """Number the beginnings of all tokens; 0 is the empty one."""
+        self.child: dict[int, int] = {}
+        self.token_at = [-1]
+        for token, rank in self.ranks.items():
+            node = 0
+            for byte in token:
+                node = self.child.setdefault(node << 8 | byte, len(self.token_at))
+                if node == len(self.token_at):
+                    self.token_at.append(-1)
+            self.token_at[node] = rank
+        self.goes_on = bytearray(len(self.token_at))
+        for edge in self.child:
+            self.goes_on[edge >> 8] = 1
+
     def _reset(self) -> None:
-        start = ((b"", -1, ()),)
+        start = ((0, -1, ()),)
         self.states = [start]
         self.number_of = {start: 0}
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        # By state and byte: the next state, and the tokens emitted on the way, if any.
+        self.steps: dict[int, int] = {}
+        self.emitted: dict[int, tuple[int, ...]] = {}
 
     def _halves(self, token: int) -> tuple[int, ...]:
         """The two tokens that the last merge joined; none for a single byte."""
@@ -100,37 +117,37 @@ class Transducer:
         return False
 
     def _fits(self, left: int, right: int) -> bool:
-        if left < 0:
-            return True
-        known = self.side_by_side.get((left, right))
-        if known is None:
-            known = self._stay_apart(left, right)
-            if len(self.side_by_side) >= 4 * KEPT_STATES:
-                self.side_by_side.clear()
-            self.side_by_side[left, right] = known
+        """``_stay_apart``, remembered."""
+        if len(self.side_by_side) >= 4 * KEPT_STATES:
+            self.side_by_side.clear()
+        self.side_by_side[left, right] = known = self._stay_apart(left, right)
         return known
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _step(self, state: int, byte: int) -> int:
         live, end = [], None
-        for since, before, pending in self.states[state]:
-            since += bytes((byte,))
-            token = self.ranks.get(since) if end is None else None
-            if token is not None and self._fits(before, token):
-                end = (b"", token, (*pending, token))
-            if since in self.starts:
-                live.append((since, before, pending))
+        for node, before, pending in self.states[state]:
+            node = self.child.get(node << 8 | byte)
+            if node is None:
+                continue
+            if end is None and (token := self.token_at[node]) >= 0:
+                fits = before < 0 or self.side_by_side.get((before, token))
+                if fits or fits is None and self._fits(before, token):
+                    end = (0, token, (*pending, token))
+            if self.goes_on[node]:
+                live.append((node, before, pending))
         live.append(end)
         agreed: tuple[int, ...] = ()
         if live[0][2]:
             agreed = tuple(os.path.commonprefix([pending for _, _, pending in live]))
-            live = [(since, before, pending[len(agreed) :]) for since, before, pending in live]
+            live = [(node, before, pending[len(agreed) :]) for node, before, pending in live]
         after = tuple(live)
         number = self.number_of.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
-            self.steps.append({})
-        self.steps[state][byte] = number, agreed
-        return number, agreed
+        self.steps[state << 8 | byte] = number
+        if agreed:
+            self.emitted[state << 8 | byte] = agreed
+        return number
 
     def encode(self, piece: bytes) -> list[int]:
         if len(self.states) > KEPT_STATES:
@@ -138,10 +155,10 @@ class Transducer:
         out: list[int] = []
         state = 0
         for byte in piece:
-            step = self.steps[state].get(byte) or self._step(state, byte)
-            state, emitted = step
-            if emitted:
-                out += emitted
+            edge = state << 8 | byte
+            state = self.steps.get(edge) or self._step(state, byte)
+            if edge in self.emitted:
+                out += self.emitted[edge]
         out += self.states[state][-1][2]
         return out
 
