@@ -69,23 +69,31 @@ def lease_floors(leases: DataFrame) -> DataFrame:
 def consumer_lag(leases: DataFrame, records: DataFrame, broadcast_rows: int = LEASE_BROADCAST_ROWS) -> DataFrame:
     """Per lease row: records of its stream and shard still pending after its checkpoint.
 
-    The lease table is joined to the record scan by broadcast when its row
-    count is within ``broadcast_rows`` (it grows with consumers and shards,
-    not with records); counts are aggregated map-side before the shuffle, so a
-    hot shard costs no single task more than its share of the scan.
+    Each record is counted once, under the highest checkpoint of its shard that
+    it lies beyond, however many applications read the shard.  A lease then
+    adds up the counts at and above its own checkpoint.  The checkpoints are
+    broadcast to the record scan when the lease table has at most
+    ``broadcast_rows`` rows (it grows with consumers and shards, not with
+    records).
     """
-    keys = ["app_name", "stream_name", "shard_id"]
+    shard = ["stream_name", "shard_id"]
+    keys = ["app_name", *shard]
     floors = lease_floors(leases)
     active = floors.where(F.col("keeps_all") | F.col("floor").isNotNull()).select(*keys, "keeps_all", "floor")
     small = active.count() <= broadcast_rows
-    if small:
-        active = F.broadcast(active)
+    per_shard = active.groupBy(*shard).agg(F.collect_set("floor").alias("floors"))
+    seq_no = F.col("seq_no").cast("decimal(38,0)")
+    counted = (
+        records.select(*shard, "seq_no")
+        .join(F.broadcast(per_shard) if small else per_shard, shard)
+        .groupBy(*shard, F.array_max(F.filter("floors", lambda floor: floor < seq_no)).alias("passed"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     pending = (
-        records.select("stream_name", "shard_id", "seq_no")
-        .join(active, ["stream_name", "shard_id"])
-        .where(F.col("keeps_all") | (F.col("seq_no").cast("decimal(38,0)") > F.col("floor")))
+        counted.join(F.broadcast(active) if small else active, shard)
+        .where(F.col("keeps_all") | (F.col("passed") >= F.col("floor")))
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_pending"))
+        .agg(F.sum("n").alias("n_pending"))
     )
     # At most one row per active lease, so it is as small as the lease table.
     result = floors.join(F.broadcast(pending) if small else pending, keys, "left")

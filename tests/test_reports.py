@@ -42,6 +42,8 @@ def test_consumer_lag_by_checkpoint_kind(spark):
             ("app", "s", "b", "LATEST"),
             ("app", "s", "z", "TRIM_HORIZON"),
             ("other", "s", "a", "SHARD_END"),
+            ("late", "s", "a", "2"),
+            ("done", "s", "a", "3"),
             ("app", "gone", "a", "0"),
         ],
         "app_name string, stream_name string, shard_id string, checkpoint string",
@@ -54,6 +56,8 @@ def test_consumer_lag_by_checkpoint_kind(spark):
             ("app", "s", "b", "LATEST", 0),
             ("app", "s", "z", "TRIM_HORIZON", 0),
             ("other", "s", "a", "SHARD_END", 0),
+            ("late", "s", "a", "2", 2),
+            ("done", "s", "a", "3", 0),
             ("app", "gone", "a", "0", 0),
         ]
     )
