@@ -18,31 +18,41 @@ def _towards_least(links: DataFrame) -> DataFrame:
     return links.join(least, "a")
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node ``a`` has one link only, to a node that is nobody's ``a``."""
+    ends = links.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("a"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    ties = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ties.where("up + down > 1 and up > 0").isEmpty()
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``component`` (its least node) for every node that has a link.
 
-    Alternates two steps until nothing changes: larger neighbours are tied to a
-    node's least neighbour, then smaller ones are.  Rounds grow with the
-    logarithm of the longest path.  Each round is written to the session's
-    shared folder, so a lost executor repeats at most one.
+    Alternates two steps until every node is tied to its least one alone:
+    larger neighbours are tied to a node's least neighbour, then smaller ones
+    are.  Rounds grow with the logarithm of the longest path; links that form
+    stars around their least node need none.  Each round is written to the
+    session's shared folder, so a lost executor repeats at most one.
     """
     spark = links.sparkSession
     folder = new_run_folder(spark, "components")
     a, b = F.col(left), F.col(right)
-    current = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    before, turn = None, 0
-    while True:
+
+    def written(pairs: DataFrame, turn: int) -> DataFrame:
+        pairs.where("a != b").distinct().write.parquet(f"{folder}/{turn}")
+        return spark.read.schema("a bigint, b bigint").parquet(f"{folder}/{turn}")
+
+    current, turn = written(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")), 0), 0
+    while not _is_settled(current):
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         small = _towards_least(large)
         tied = small.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             small.select("a", F.col("least").alias("b"))
         )
-        tied.where("a != b").distinct().write.parquet(f"{folder}/{turn}")
-        current = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/{turn}")
-        now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before, turn = now, turn + 1
+        turn += 1
+        current = written(tied, turn)
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
