@@ -10,7 +10,7 @@ remaining columns cannot reach the threshold are discarded on the way.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -24,93 +24,122 @@ from sluice.session import new_run_folder
 
 WORDS = 5
 PERCENT = 75
-KEPT_WORDS = 500_000
+# Bytes of text that are hashed at once.
+SLICE_BYTES = 1 << 20
 # Rows of one tile, its entries at most, and columns multiplied at once.
 TILE_ROWS = 1024
 TILE_ENTRIES = 4_000_000
 COLUMN_BLOCK = 4096
 
-_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
 
 
-class _Words(dict):
-    """Word -> 64-bit hash."""
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * _MULTIPLIER
+    return values ^ (values >> np.uint64(29))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
 
+# A 64-bit value for each byte, the same for A-Z as for a-z.
+_VALUES = _mixed(_mixed(_mixed(np.arange(1, 257, dtype=np.uint64))))
+_VALUES[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-_hash_of = _Words()
 
+def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``text`` start, and a 64-bit hash of each.
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * _MIX[0]
-    return values ^ (values >> np.uint64(29))
+    The hash is a polynomial in the bytes, so differences of one running sum
+    give the hashes of all words.
+    """
+    raw = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_BLANK[raw], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_VALUES[raw] * np.multiply.accumulate(np.full(len(raw), _MULTIPLIER)), out=total[1:])
+    back = np.multiply.accumulate(np.full(len(raw), _INVERSE))
+    return starts, _mixed((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
+def _windows(codes: np.ndarray, width: int) -> np.ndarray:
+    """48-bit hashes of all runs of ``width`` words."""
+    total = np.full(max(0, len(codes) - width + 1), width, np.uint64)
+    for i in range(width):
+        total = _mixed(total + codes[i : i + len(total)])
+    return (total >> np.uint64(16)).astype(np.int64)
 
 
-def shingles(text: str | None, size: int = WORDS) -> tuple[int, np.ndarray]:
-    """A 64-bit key of the word sequence, and the sorted distinct 48-bit hashes of its n-grams.
+def _slice_shingles(texts: list[bytes], size: int) -> Iterator[tuple[int, np.ndarray]]:
+    starts, codes = _words(b" ".join(texts))
+    bounds = np.searchsorted(starts, np.cumsum([0] + [len(text) + 1 for text in texts]))
+    windows = _windows(codes, size)
+    for a, b in zip(bounds, bounds[1:]):
+        own = windows[a : b - size + 1] if b - a >= size else _windows(codes[a:b], b - a)[: b - a]
+        yield xxhash.xxh3_64_intdigest(codes[a:b].tobytes()) >> 1 if a < b else 0, np.unique(own)
+
+
+def shingles(texts: Iterable[str | None], size: int = WORDS) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text a 64-bit key of its word sequence, and the sorted distinct 48-bit hashes of its n-grams.
 
     Words are separated by ASCII white space; only A-Z are lower-cased.  A
-    text with fewer words is one n-gram, one without words has none.  Among
-    two texts of a thousand n-grams, a chance match has odds below 1 in 10^8.
+    text with fewer words is one n-gram; one without words has none, and the
+    key 0.  Among two texts of a thousand n-grams, a chance match has odds
+    below 1 in 10^8.
     """
-    own = text.encode().lower().split() if text else []
-    if not own:
-        return 0, np.zeros(0, np.int64)
-    codes = np.fromiter(map(_hash_of.__getitem__, own), np.uint64, len(own))
-    width = min(size, len(own))
-    total = np.full(len(own) - width + 1, width, np.uint64)
-    for i in range(width):
-        total = _mixed(total + codes[i : len(own) - width + 1 + i])
-    key = xxhash.xxh3_64_intdigest(codes.tobytes()) >> 1
-    return key, np.unique(total >> np.uint64(16)).astype(np.int64)
+    held: list[bytes] = []
+    length = 0
+    for text in texts:
+        held.append((text or "").encode())
+        length += len(held[-1])
+        if length >= SLICE_BYTES:
+            yield from _slice_shingles(held, size)
+            held, length = [], 0
+    if held:
+        yield from _slice_shingles(held, size)
 
 
-def _members(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, counts = [], []
-        for text in batch.column(1).to_pylist():
-            key, found = shingles(text, size)
-            keys.append(key)
-            counts.append(len(found))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["id", "key", "n"]
-        )
+BLOCK = "part int, ids binary, keys binary, sizes binary, counts binary, columns binary, weights binary"
 
 
-BLOCK = "part int, keys binary, sizes binary, counts binary, columns binary, weights binary"
+def _block(part: int, **stored: np.ndarray) -> pa.RecordBatch:
+    """One row of :data:`BLOCK`; arrays that are not given are null."""
+    names = ["ids", "keys", "sizes", "counts", "columns", "weights"]
+    blobs = [pa.array([stored[name].tobytes() if name in stored else None], pa.binary()) for name in names]
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *blobs], ["part", *names])
 
 
 def _deal(
-    parts: int, by: np.ndarray, keys: np.ndarray, sizes: np.ndarray, columns: np.ndarray, weights: np.ndarray | None
+    parts: int, by: np.ndarray, keys: np.ndarray, sizes: np.ndarray, columns: np.ndarray, **weights: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Matrix entries dealt out to ``parts`` blocks, each stored by row: key, size and count, then its columns."""
-    place = (by % parts).astype(np.int32)
-    order = np.lexsort((columns, keys, place))
+    """Matrix entries dealt out to ``parts`` blocks, each stored by row: key, size and count, then its columns.
+
+    Entries of a row must come together.
+    """
+    place = (by % parts).astype(np.min_scalar_type(parts))
+    order = np.argsort(place, kind="stable")
     place, keys, sizes, columns = (x[order] for x in (place, keys, sizes, columns))
-    weights = None if weights is None else weights[order].astype(np.int32)
-    edges = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
+    weights = {name: x[order].astype(np.int32) for name, x in weights.items()}
+    edges = np.flatnonzero(np.diff(place.astype(np.int64), prepend=-1, append=-1))
     for a, b in zip(edges, edges[1:]):
         first = np.flatnonzero(np.diff(keys[a:b], prepend=-1))
-        counts = np.diff(first, append=b - a).astype(np.int32)
-        arrays = (keys[a:b][first], sizes[a:b][first].astype(np.int32), counts)
-        low = columns[a:b].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6]
-        stored = [x.tobytes() for x in (*arrays, low)] + [b"" if weights is None else weights[a:b].tobytes()]
-        blobs = [pa.array([x], pa.binary()) for x in stored]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([place[a]], pa.int32()), *blobs], ["part", "keys", "sizes", "counts", "columns", "weights"]
+        yield _block(
+            int(place[a]),
+            keys=keys[a:b][first],
+            sizes=sizes[a:b][first].astype(np.int32),
+            counts=np.diff(first, append=b - a).astype(np.int32),
+            columns=columns[a:b].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6],
+            **{name: x[a:b] for name, x in weights.items()},
         )
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-    """Entries of all blocks of a partition: key, size, column and weight of each."""
+def _gather(batches: Iterator[pa.RecordBatch], members: list[pa.RecordBatch]) -> list[np.ndarray]:
+    """Entries of all blocks of a partition: key, size, column and weight of each; blocks of documents go to ``members``."""
     found: list[list[np.ndarray]] = [[], [], [], []]
     for batch in batches:
-        for _, keys, sizes, counts, columns, weights in zip(*(column.to_pylist() for column in batch.columns)):
+        for at, (_, ids, keys, sizes, counts, columns, weights) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+            if ids is not None:
+                members.append(batch.slice(at, 1))
+                continue
             counts = np.frombuffer(counts, np.int32)
             wide = np.zeros((len(columns) // 6, 8), np.uint8)
             wide[:, :6] = np.frombuffer(columns, np.uint8).reshape(-1, 6)
@@ -123,20 +152,31 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
 
 
 def _incidence(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Entries of the matrix, dealt out by column; repeated texts of a batch count once."""
+    """Entries of the matrix, dealt out by column, and a block of the documents with their keys and sizes.
+
+    Repeated texts of a batch count once in the matrix.
+    """
     for batch in batches:
-        rows = dict(shingles(text, size) for text in batch.column(0).to_pylist())
+        if not batch.num_rows:
+            continue
+        found = list(shingles(batch.column(1).to_pylist(), size))
+        ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        keys = np.fromiter((key for key, _ in found), np.int64, len(found))
+        yield _block(int(ids[0] % parts), ids=ids, keys=keys, sizes=np.array([len(x) for _, x in found], np.int32))
+        rows = dict(found)
         rows.pop(0, None)
         if rows:
             counts = np.array([len(x) for x in rows.values()])
             columns = np.concatenate(list(rows.values()))
             keys = np.repeat(np.fromiter(rows, np.int64, len(rows)), counts)
-            yield from _deal(parts, columns, keys, np.repeat(counts, counts), columns, None)
+            yield from _deal(parts, columns, keys, np.repeat(counts, counts), columns)
 
 
 def _shared_columns(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Entries of columns that hold two rows or more, weighted by that number and dealt out by row."""
-    keys, sizes, columns, _ = _gather(batches)
+    members: list[pa.RecordBatch] = []
+    keys, sizes, columns, _ = _gather(batches, members)
+    yield from members
     order = np.lexsort((keys, columns))
     keys, sizes, columns = keys[order], sizes[order], columns[order]
     new = (np.diff(columns, prepend=-1) != 0) | (np.diff(keys, prepend=-1) != 0)
@@ -144,14 +184,24 @@ def _shared_columns(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[p
     first = np.flatnonzero(np.diff(columns, prepend=-1))
     counts = np.diff(first, append=len(columns))
     weights = np.repeat(counts, counts)
-    kept = weights > 1
-    if kept.any():
-        yield from _deal(parts, keys[kept], keys[kept], sizes[kept], columns[kept], weights[kept])
+    kept = np.flatnonzero(weights > 1)
+    kept = kept[np.argsort(keys[kept], kind="stable")]
+    if len(kept):
+        yield from _deal(parts, keys[kept], keys[kept], sizes[kept], columns[kept], weights=weights[kept])
+
+
+ROW = "id bigint, key bigint, n int, columns array<bigint>"
 
 
 def _candidate_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows that keep enough columns, these in order from rare to frequent."""
-    keys, sizes, columns, weights = _gather(batches)
+    """Documents (without columns), and rows (without id) that keep enough columns, these in order from rare to frequent."""
+    members: list[pa.RecordBatch] = []
+    keys, sizes, columns, weights = _gather(batches, members)
+    names = ["id", "key", "n", "columns"]
+    for member in members:
+        ids, own, n = (np.frombuffer(member.column(i)[0].as_py(), kind) for i, kind in ((1, np.int64), (2, np.int64), (3, np.int32)))
+        none = pa.nulls(len(ids), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(own), pa.array(n), none], names)
     order = np.lexsort((columns, weights, keys))
     keys, sizes, columns = keys[order], sizes[order], columns[order]
     first = np.flatnonzero(np.diff(keys, prepend=-1))
@@ -162,10 +212,9 @@ def _candidate_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
     rows = pa.ListArray.from_arrays(pa.array(ends), pa.array(columns[kept]))
     first = first[enough]
     for at in range(0, len(first), 1000):
-        part = slice(at, at + 1000)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[first[part]]), pa.array(sizes[first[part]]), rows.slice(at, 1000)], ["key", "n", "columns"]
-        )
+        part = first[at : at + 1000]
+        none = pa.nulls(len(part), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, pa.array(keys[part]), pa.array(sizes[part]), rows.slice(at, 1000)], names)
 
 
 def linked(rows: list[np.ndarray], sizes: np.ndarray, split: int, percent: int) -> np.ndarray:
@@ -253,18 +302,14 @@ def similar_documents(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
 
-    texts.mapInArrow(lambda batches: _members(batches, words), "id bigint, key bigint, n bigint").write.parquet(
-        f"{folder}/members"
-    )
-    members = spark.read.schema("id bigint, key bigint, n bigint").parquet(f"{folder}/members")
-
-    blocks = texts.select("text").mapInArrow(lambda batches: _incidence(batches, words, parts), BLOCK)
+    blocks = texts.mapInArrow(lambda batches: _incidence(batches, words, parts), BLOCK)
     shared = blocks.repartition("part").mapInArrow(lambda batches: _shared_columns(batches, parts), BLOCK)
-    shape = "key bigint, n int, columns array<bigint>"
-    shared.repartition("part").mapInArrow(lambda batches: _candidate_rows(batches, percent), shape).write.parquet(
+    shared.repartition("part").mapInArrow(lambda batches: _candidate_rows(batches, percent), ROW).write.parquet(
         f"{folder}/rows"
     )
-    rows = spark.read.schema(shape).parquet(f"{folder}/rows")
+    found = spark.read.schema(ROW).parquet(f"{folder}/rows")
+    members = found.where("id is not null").select("id", "key", F.col("n").cast("bigint").alias("n"))
+    rows = found.where("id is null").select("key", "n", "columns")
 
     links = _links(rows, percent)
     component = connected_components(links, "a", "b")
