@@ -26,6 +26,8 @@ WORDS = 5
 PERCENT = 75
 # Bytes of text that are hashed at once.
 SLICE_BYTES = 1 << 20
+# Matrix entries that are dealt out at once.
+DEALT_ENTRIES = 1_000_000
 # Rows of one tile, its entries at most, and columns multiplied at once.
 TILE_ROWS = 1024
 TILE_ENTRIES = 4_000_000
@@ -132,13 +134,20 @@ def _deal(
         )
 
 
-def _gather(batches: Iterator[pa.RecordBatch], members: list[pa.RecordBatch]) -> list[np.ndarray]:
-    """Entries of all blocks of a partition: key, size, column and weight of each; blocks of documents go to ``members``."""
-    found: list[list[np.ndarray]] = [[], [], [], []]
-    for batch in batches:
-        for at, (_, ids, keys, sizes, counts, columns, weights) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], list[np.ndarray]]]:
+    """The blocks of documents and the matrix entries (key, size, column and weight) of one part after another.
+
+    Blocks must come in order of their part, so that only one part is held.
+    """
+    blocks = (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows))
+    kinds = (np.int64, np.int32, np.int64, np.int32)
+    for _, part in groupby(blocks, key=lambda block: block.column(0)[0].as_py()):
+        members: list[pa.RecordBatch] = []
+        found: list[list[np.ndarray]] = [[], [], [], []]
+        for block in part:
+            ids, keys, sizes, counts, columns, weights = (column[0].as_buffer() for column in block.columns[1:])
             if ids is not None:
-                members.append(batch.slice(at, 1))
+                members.append(block)
                 continue
             counts = np.frombuffer(counts, np.int32)
             wide = np.zeros((len(columns) // 6, 8), np.uint8)
@@ -146,9 +155,9 @@ def _gather(batches: Iterator[pa.RecordBatch], members: list[pa.RecordBatch]) ->
             found[0].append(np.repeat(np.frombuffer(keys, np.int64), counts))
             found[1].append(np.repeat(np.frombuffer(sizes, np.int32), counts))
             found[2].append(wide.view("<i8").ravel())
-            found[3].append(np.frombuffer(weights, np.int32) if weights else np.zeros(len(wide), np.int32))
-    kinds = (np.int64, np.int32, np.int64, np.int32)
-    return [np.concatenate(x) if x else np.zeros(0, kind) for x, kind in zip(found, kinds)]
+            if weights is not None:
+                found[3].append(np.frombuffer(weights, np.int32))
+        yield members, [np.concatenate([np.zeros(0, kind), *found.pop(0)]) for kind in kinds]
 
 
 def _incidence(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iterator[pa.RecordBatch]:
@@ -165,29 +174,29 @@ def _incidence(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iter
         yield _block(int(ids[0] % parts), ids=ids, keys=keys, sizes=np.array([len(x) for _, x in found], np.int32))
         rows = dict(found)
         rows.pop(0, None)
-        if rows:
-            counts = np.array([len(x) for x in rows.values()])
-            columns = np.concatenate(list(rows.values()))
-            keys = np.repeat(np.fromiter(rows, np.int64, len(rows)), counts)
-            yield from _deal(parts, columns, keys, np.repeat(counts, counts), columns)
+        ends = np.cumsum([len(x) for x in rows.values()]) // DEALT_ENTRIES
+        for _, dealt in groupby(zip(ends, rows.items()), key=lambda row: row[0]):
+            own, columns = zip(*(row for _, row in dealt))
+            counts = np.array([len(x) for x in columns])
+            columns = np.concatenate(columns)
+            yield from _deal(parts, columns, np.repeat(np.array(own, np.int64), counts), np.repeat(counts, counts), columns)
 
 
 def _shared_columns(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Entries of columns that hold two rows or more, weighted by that number and dealt out by row."""
-    members: list[pa.RecordBatch] = []
-    keys, sizes, columns, _ = _gather(batches, members)
-    yield from members
-    order = np.lexsort((keys, columns))
-    keys, sizes, columns = keys[order], sizes[order], columns[order]
-    new = (np.diff(columns, prepend=-1) != 0) | (np.diff(keys, prepend=-1) != 0)
-    keys, sizes, columns = keys[new], sizes[new], columns[new]
-    first = np.flatnonzero(np.diff(columns, prepend=-1))
-    counts = np.diff(first, append=len(columns))
-    weights = np.repeat(counts, counts)
-    kept = np.flatnonzero(weights > 1)
-    kept = kept[np.argsort(keys[kept], kind="stable")]
-    if len(kept):
-        yield from _deal(parts, keys[kept], keys[kept], sizes[kept], columns[kept], weights=weights[kept])
+    for members, (keys, sizes, columns, _) in _by_part(batches):
+        yield from members
+        order = np.lexsort((keys, columns))
+        keys, sizes, columns = keys[order], sizes[order], columns[order]
+        new = (np.diff(columns, prepend=-1) != 0) | (np.diff(keys, prepend=-1) != 0)
+        keys, sizes, columns = keys[new], sizes[new], columns[new]
+        first = np.flatnonzero(np.diff(columns, prepend=-1))
+        counts = np.diff(first, append=len(columns))
+        weights = np.repeat(counts, counts)
+        kept = np.flatnonzero(weights > 1)
+        kept = kept[np.argsort(keys[kept], kind="stable")]
+        if len(kept):
+            yield from _deal(parts, keys[kept], keys[kept], sizes[kept], columns[kept], weights=weights[kept])
 
 
 ROW = "id bigint, key bigint, n int, columns array<bigint>"
@@ -195,26 +204,25 @@ ROW = "id bigint, key bigint, n int, columns array<bigint>"
 
 def _candidate_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Documents (without columns), and rows (without id) that keep enough columns, these in order from rare to frequent."""
-    members: list[pa.RecordBatch] = []
-    keys, sizes, columns, weights = _gather(batches, members)
     names = ["id", "key", "n", "columns"]
-    for member in members:
-        ids, own, n = (np.frombuffer(member.column(i)[0].as_py(), kind) for i, kind in ((1, np.int64), (2, np.int64), (3, np.int32)))
-        none = pa.nulls(len(ids), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(own), pa.array(n), none], names)
-    order = np.lexsort((columns, weights, keys))
-    keys, sizes, columns = keys[order], sizes[order], columns[order]
-    first = np.flatnonzero(np.diff(keys, prepend=-1))
-    counts = np.diff(first, append=len(keys))
-    enough = counts * 100 >= sizes[first] * percent
-    kept = np.repeat(enough, counts)
-    ends = np.concatenate(([0], np.cumsum(counts[enough]))).astype(np.int32)
-    rows = pa.ListArray.from_arrays(pa.array(ends), pa.array(columns[kept]))
-    first = first[enough]
-    for at in range(0, len(first), 1000):
-        part = first[at : at + 1000]
-        none = pa.nulls(len(part), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, pa.array(keys[part]), pa.array(sizes[part]), rows.slice(at, 1000)], names)
+    for members, (keys, sizes, columns, weights) in _by_part(batches):
+        for member in members:
+            ids, own, n = (np.frombuffer(member.column(i)[0].as_py(), kind) for i, kind in ((1, np.int64), (2, np.int64), (3, np.int32)))
+            none = pa.nulls(len(ids), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(own), pa.array(n), none], names)
+        order = np.lexsort((columns, weights, keys))
+        keys, sizes, columns = keys[order], sizes[order], columns[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        counts = np.diff(first, append=len(keys))
+        enough = counts * 100 >= sizes[first] * percent
+        kept = np.repeat(enough, counts)
+        ends = np.concatenate(([0], np.cumsum(counts[enough]))).astype(np.int32)
+        rows = pa.ListArray.from_arrays(pa.array(ends), pa.array(columns[kept]))
+        first = first[enough]
+        for at in range(0, len(first), 1000):
+            part = first[at : at + 1000]
+            none = pa.nulls(len(part), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, pa.array(keys[part]), pa.array(sizes[part]), rows.slice(at, 1000)], names)
 
 
 def linked(rows: list[np.ndarray], sizes: np.ndarray, split: int, percent: int) -> np.ndarray:
@@ -303,10 +311,10 @@ def similar_documents(
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
 
     blocks = texts.mapInArrow(lambda batches: _incidence(batches, words, parts), BLOCK)
-    shared = blocks.repartition("part").mapInArrow(lambda batches: _shared_columns(batches, parts), BLOCK)
-    shared.repartition("part").mapInArrow(lambda batches: _candidate_rows(batches, percent), ROW).write.parquet(
-        f"{folder}/rows"
-    )
+    by_column = blocks.repartition("part").sortWithinPartitions("part")
+    by_row = by_column.mapInArrow(lambda batches: _shared_columns(batches, parts), BLOCK).repartition("part")
+    candidates = by_row.sortWithinPartitions("part").mapInArrow(lambda batches: _candidate_rows(batches, percent), ROW)
+    candidates.write.parquet(f"{folder}/rows")
     found = spark.read.schema(ROW).parquet(f"{folder}/rows")
     members = found.where("id is not null").select("id", "key", F.col("n").cast("bigint").alias("n"))
     rows = found.where("id is null").select("key", "n", "columns")
