@@ -339,12 +339,14 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     near = postings.join(heads, "column").where("key != head").select("key", "head").distinct()
     cluster = connected_components(near, "key", "head").withColumnRenamed("node", "key")
 
-    placed = rows.join(cluster, "key")
+    # Rows are placed by their keys alone, so that their columns are shuffled only to join them and to deal them out.
+    placed = rows.select("key", F.size("columns").alias("entries")).join(cluster, "key")
     tiles = placed.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum(F.size("columns")) / TILE_ENTRIES)).cast("int").alias("tiles")
+        F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("entries") / TILE_ENTRIES)).cast("int").alias("tiles")
     )
-    tiled = placed.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int"))
-    units = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+    tile = F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int")
+    tiled = placed.join(tiles, "component").select("key", "component", "tiles", tile.alias("tile"))
+    units = rows.join(tiled, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "key", "n", "columns"
     )
     dealt = units.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "tile")
