@@ -175,6 +175,37 @@ def test_license_notices_survive_small_changes(spark):
     assert [[found.license for found in row.licenses] for row in rows] == [["Apache-2.0"]] + [[]] * (len(texts) - 1)
 
 
+def test_license_texts_and_headers_are_told_apart(spark):
+    gnu = """
+     * This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} Public
+     * License as published by the Free Software Foundation; either version {2} of the License, or (at your option)
+     * any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+    this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+    copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+    provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+    ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+    third = """3. Neither the name of Example Ltd nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission. """
+    expected = {
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including the rights to use,
+        copy, modify and sell copies of the Software""": ["MIT"],
+        "This project is licensed under the MIT License": ["MIT"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        gnu.format("program", "General", "2"): ["GPL-2.0"],
+        gnu.format("program", "General", "3"): ["GPL-3.0"],
+        gnu.format("library", "Lesser General", "2.1"): ["LGPL-2.1"],
+        bsd.format(""): ["BSD-2-Clause"],
+        bsd.format(third): ["BSD-3-Clause"],
+        "Distributed under the Apache License 2.0, parts under the MIT license.": ["Apache-2.0", "MIT"],
+        "Permission to copy software and its documentation is a matter of license": [],
+    }
+    rows = licenses.find(table(spark, list(expected))).orderBy("doc_id").collect()
+    assert [[found.license for found in row.licenses] for row in rows] == list(expected.values())
+
+
 def test_quality_tells_held_out_texts_apart(spark):
     good, bad = made_up(8, 80), [text.upper().replace(" ", "!! ") for text in made_up(9, 80)]
     docs = table(spark, good + bad)
