@@ -153,6 +153,19 @@ def test_personal_data_is_checked_and_masked(spark):
     assert [row.masked for row in rows[3:]] == ODD_TEXTS
 
 
+def test_account_numbers_end_at_their_length(spark):
+    # Made up: published example account numbers.
+    texts = [
+        "DE89370400440532013000 BIC: COBADEFFXXX",
+        "DE89 3704 0044 0532 0130 00 12 EUR",
+        "NO93 8601 1117 947 AND GB82WEST12345698765432 REF 7",
+        "DE89370400440532013000X",
+    ]
+    found = personal_data.find(table(spark, texts)).orderBy("doc_id")
+    masked = [row[0] for row in found.select(personal_data.mask(F.col("text"), F.col("spans"))).collect()]
+    assert masked == ["<IBAN> BIC: COBADEFFXXX", "<IBAN> 12 EUR", "<IBAN> AND <IBAN> REF 7", texts[3]]
+
+
 def test_chat_parts_are_flattened_and_read_back(spark):
     shape = f"conv_id bigint, turn bigint, role string, parts array<{chat.PART}>"
     rows = [
