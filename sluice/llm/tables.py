@@ -17,11 +17,14 @@ from sluice.llm import (
     byte_bpe,
     chat,
     decontamination,
+    importance,
     licenses,
     ngram_join,
     personal_data,
     quality,
     repeated_text,
+    sentence_pieces,
+    source_audit,
     token_shards,
     vector_search,
 )
@@ -174,3 +177,28 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in each document, with how much of each notice was found."""
     found = licenses.find(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("licenses").alias("n_licenses"), "licenses")
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's weight towards the benchmark's wording, and its rank among the drawn twentieth."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance.rank_documents(docs, target)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's wording is from the other sources of its language, and the terms that mark it."""
+    return source_audit.audit(read_table(spark, tables_dir, "documents"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of each document's SentencePiece ids, end id included, and of the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents")
+    ids = docs.select("doc_id", sentence_pieces.encode(F.col("text"), model, end=True).alias("ids"))
+    both = ids.select("doc_id", "ids", sentence_pieces.decode(F.col("ids"), model).alias("decoded"))
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
