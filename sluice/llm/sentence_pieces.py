@@ -180,6 +180,7 @@ class PieceEncoder:
         if len(self.units) > KEPT_UNITS:
             # Frequent ones are among those of any batch.
             self.units = {unit: self.units[unit] for unit in set().union(*split) & self.units.keys()}
+        if len(self.chunks) > KEPT_UNITS:
             self.chunks.clear()
         found = [list(map(self.units.get, units)) for units in split]
         new = {unit for units, ids in zip(split, found) for unit in compress(units, map(not_, ids))}
@@ -235,10 +236,8 @@ def decode(ids: Column, model_path: str) -> Column:
     @F.arrow_udf("string")
     def to_text(column: pa.Array) -> pa.Array:
         library = encoder(model).library
-        texts: list[str] = []
-        for at in range(0, len(column), TEXTS_AT_ONCE):
-            own = [ids or [] for ids in column.slice(at, TEXTS_AT_ONCE).to_pylist()]
-            texts += library.decode(own, num_threads=1)
-        return pa.array(texts, pa.string())
+        ends = np.concatenate(([0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
+        values = column.flatten().to_numpy(zero_copy_only=False)
+        return pa.array([library.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return to_text(ids)
