@@ -31,3 +31,12 @@ def decimal_to_hash_hex(decimal_text: Column | str) -> Column:
     Arrow-batched pandas function does the big-integer conversion.
     """
     return F.pandas_udf(_hex_digits, "string")(decimal_text)
+
+
+def _decimal_digits(values: pd.Series) -> pd.Series:
+    return values.map(lambda text: None if text is None else str(int(text, 16)))
+
+
+def hash_hex_to_decimal(hash_hex: Column | str) -> Column:
+    """The reverse of :func:`decimal_to_hash_hex`, for as few rows."""
+    return F.pandas_udf(_decimal_digits, "string")(hash_hex)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,16 @@ from sluice.operators.union import union_all
 from sluice.sinks.csv import write_csv_run
 from sluice.sources import shard_store
 from sluice.sources.text import read_lines
+from sluice.streaming.archive import archive_records
 from sluice.streaming.landing import STAMP, land_csv_batches, land_csv_split
 
 # Name of the file, inside an application's progress folder, that keeps the
 # start position resolved when the application first ran.
 START_FILE = "shard_start.json"
 
+# Bytes of stored records that one micro-batch of a backlog takes.
+MAX_BATCH_BYTES = 8 << 30
+
 
 def text_to_csv(spark: SparkSession, source: str, root: str, run_ms: int | None = None, show_schema: bool = True) -> str:
     """Batch job: land every line of the files under ``source`` as CSV.
@@ -176,6 +181,68 @@ def stream_to_csv(
     )
 
 
+def drain_in_batches(
+    start: Callable[..., StreamingQuery],
+    store: str,
+    stream_name: str,
+    app_name: str,
+    progress_root: str,
+    starting_position: str = "earliest",
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> int:
+    """Work off what a stream holds in micro-batches of bounded size; returns their number.
+
+    Spark takes all that a Python source offers as one micro-batch, which for a
+    stream's whole history may be more than a cluster can hold.  Here each batch
+    is a run of its own.  ``start(**options)`` starts the job's query with the
+    given trigger and source options, for example
+    ``lambda **options: stream_to_csv(spark, ..., **options)``.
+
+    The end of a run is stored before it starts.  After a crash the last run is
+    therefore repeated to the same end: nothing is left out or landed twice.
+    The application can go on with its usual trigger afterwards.
+    """
+    checkpoint = progress_folder(progress_root, app_name)
+    start_file = f"{checkpoint}/{stream_name}-{START_FILE}"
+    spec = shard_store.pin_start(store, {"startingPosition": starting_position}, start_file)
+    bounds = f"{checkpoint}/{stream_name}-bounds"
+
+    def run(upto: shard_store.Position) -> None:
+        query = start(trigger={"availableNow": True}, upTo=json.dumps(upto.offset()))
+        query.awaitTermination()
+
+    number = shard_store.last_numbered(bounds, "bound")
+    position = shard_store.first_position(spec)
+    if number >= 0:
+        position = shard_store.Position.of(shard_store.read_json(f"{bounds}/bound={number}.json"))
+        run(position)
+    while (upto := shard_store.next_position(store, stream_name, position, max_batch_bytes)) != position:
+        number += 1
+        shard_store.create_file(f"{bounds}/bound={number}.json", json.dumps(upto.offset()))
+        run(upto)
+        position = upto
+    return number + 1
+
+
+def archive_stream(
+    spark: SparkSession,
+    store: str,
+    stream_names: list[str],
+    root: str,
+    app_name: str,
+    progress_root: str,
+    starting_position: str = "earliest",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Streaming job: keep every record of the named streams once, by stream and arrival date, under ``root``."""
+    checkpoint = progress_folder(progress_root, app_name)
+    streams = [
+        shard_stream(spark, store, name, starting_position, start_file=f"{checkpoint}/{name}-{START_FILE}")
+        for name in stream_names
+    ]
+    return archive_records(union_all(streams), root, checkpoint, trigger)
+
+
 def user_stream_to_csv(
     spark: SparkSession,
     store: str,
@@ -188,6 +255,7 @@ def user_stream_to_csv(
     trigger: dict | None = None,
     formatted_root: str | None = None,
     label: str | None = None,
+    **options,
 ) -> StreamingQuery:
     """Streaming job: split each micro-batch into user records and a quarantine.
 
@@ -199,7 +267,7 @@ def user_stream_to_csv(
     """
     checkpoint = progress_folder(progress_root, app_name)
     stream = shard_stream(
-        spark, store, stream_name, starting_position, start_file=f"{checkpoint}/{stream_name}-{START_FILE}"
+        spark, store, stream_name, starting_position, start_file=f"{checkpoint}/{stream_name}-{START_FILE}", **options
     )
     decoded = stream.select(decode_utf8("data").alias("value"))
     outputs = {

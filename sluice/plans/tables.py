@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import audit, users
+from sluice.operators import audit, split_plan, user_tables, users
 from sluice.session import configure, new_run_folder
 from sluice.sinks.csv import read_csv, write_csv_run
 
@@ -88,6 +88,28 @@ def repeated_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.repeated_payloads(read_table(spark, tables_dir, "stream_records"))
 
 
+def latest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's latest record, from the streams and the landed files together."""
+    configure(spark)
+    return user_tables.current_users(
+        read_table(spark, tables_dir, "stream_records"), read_table(spark, tables_dir, "landing_files")
+    )
+
+
+def user_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's history: which name and address held from when until when."""
+    configure(spark)
+    return user_tables.user_history(read_table(spark, tables_dir, "stream_records"))
+
+
+def shard_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per open shard: the key hash that halves its records most evenly."""
+    configure(spark)
+    return split_plan.split_plan(
+        read_table(spark, tables_dir, "stream_records"), read_table(spark, tables_dir, "stream_shards")
+    )
+
+
 def payload_csv_copy(spark: SparkSession, tables_dir: str, keep_whitespace: bool = False) -> DataFrame:
     """Land every decoded payload as one-column CSV in a run folder; read it back.
 
@@ -174,3 +196,30 @@ FROM per_pair
 WHERE n_seq > 1
 GROUP BY stream_name
 """
+
+SPLIT_PER_SHARD = """
+WITH open_shards AS (
+  SELECT stream_name, shard_id,
+         lower(lpad(hex(CAST(hash_key_start AS UHUGEINT)), 32, '0')) AS key_low,
+         lower(lpad(hex(CAST(hash_key_end AS UHUGEINT)), 32, '0')) AS key_high
+  FROM stream_shards WHERE closed_ts IS NULL),
+keys AS (
+  SELECT stream_name, shard_id, min(md5(partition_key)) AS hash
+  FROM stream_records GROUP BY stream_name, shard_id, seq_no),
+counts AS (
+  SELECT k.stream_name, k.shard_id, k.hash, count(*) AS n
+  FROM keys k JOIN open_shards o ON k.stream_name = o.stream_name AND k.shard_id = o.shard_id
+  WHERE k.hash BETWEEN o.key_low AND o.key_high
+  GROUP BY ALL),
+places AS (
+  SELECT *, sum(n) OVER shard AS total, sum(n) OVER (shard ORDER BY hash) - n AS below
+  FROM counts WINDOW shard AS (PARTITION BY stream_name, shard_id)),
+best AS (
+  SELECT * FROM places WHERE below > 0
+  QUALIFY row_number() OVER (PARTITION BY stream_name, shard_id ORDER BY greatest(below, total - below), hash) = 1)
+SELECT o.stream_name, o.shard_id,
+       CAST(coalesce((SELECT sum(n) FROM counts c WHERE c.stream_name = o.stream_name AND c.shard_id = o.shard_id), 0) AS BIGINT) AS n_records,
+       CAST(CAST('0x' || b.hash AS UHUGEINT) AS VARCHAR) AS split_hash,
+       CAST(b.below AS BIGINT) AS n_lower, CAST(b.total - b.below AS BIGINT) AS n_upper
+FROM open_shards o LEFT JOIN best b ON o.stream_name = b.stream_name AND o.shard_id = b.shard_id
+"""

@@ -8,16 +8,18 @@ Structured Streaming.
 
 Layout of a store root::
 
-    <root>/delivery=<n>/_SUCCESS
-    <root>/delivery=<n>/stream_name=<stream>/shard_id=<shard>/part-*.parquet
-
-A *delivery* is one committed append: a Parquet dataset partitioned by stream
-and shard, written by :func:`append_delivery` (or any Spark job writing the same
-layout).  Deliveries are numbered upwards and become visible once their
-``_SUCCESS`` marker exists.  Because a delivery is never changed after commit,
-the stream position is simply the number of the last delivery read, so records
-delivered twice (re-deliveries, producer retries) are read as often as they were
-delivered, whatever their sequence numbers.
+    <root>/delivery=<n>.json
+    <root>/<folder>/stream_name=<stream>/shard_id=<shard>/part-*.parquet
+
+A *delivery* is one committed append: a folder of Parquet files partitioned by
+stream and shard, written by :func:`append_delivery`, and an index file.  The
+index lists the folder's files with their sizes and ranges of sequence numbers.
+It is written last and makes the delivery visible, so that no folder is ever
+renamed and planning a read takes one small file per delivery.  Deliveries are
+numbered from 0 without gaps and never change.  A position in a stream is
+therefore the number of the last delivery read, plus how many files of the next
+one, and records delivered twice (re-deliveries, producer retries) are read as
+often as they were delivered, whatever their sequence numbers.
 
 Reader options (``spark.readStream.format("shardstore")``):
 
@@ -43,9 +45,11 @@ Reader options (``spark.readStream.format("shardstore")``):
     one shard; a shard with more new data than this is split over several tasks
     (a file larger than the bound is shared out by Parquet row groups) so a
     hot shard does not serialise a large catch-up.
+``upTo``
+    Position (JSON) at which a run stops; by default it reads all there is.
+    :func:`next_position` gives positions that bound the bytes of a batch.
 ``regionName`` / ``endpointUrl``
-    Accepted for interface parity with hosted stream services; the file store
-    does not use them.
+    Region and endpoint of the service that keeps an ``s3://`` store.
 
 The module is self-contained so that it can be shipped to Python workers by
 value (see :func:`register`).
@@ -57,7 +61,8 @@ import json
 import posixpath
 import re
 import uuid
-from urllib.parse import unquote
+from typing import NamedTuple
+from urllib.parse import unquote, urlencode
 
 from pyspark.sql.datasource import (
     DataSource,
@@ -109,10 +114,6 @@ def _filesystem(uri: str):
     return pafs.LocalFileSystem(), os.path.abspath(uri)
 
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith("_") or name.startswith(".")
-
-
 def _partition_value(name: str, key: str):
     prefix = key + "="
     if not name.startswith(prefix):
@@ -120,83 +121,127 @@ def _partition_value(name: str, key: str):
     return unquote(name[len(prefix):])
 
 
-def list_deliveries(root: str, known_committed: set | None = None) -> list[tuple[int, bool]]:
-    """``[(number, committed)]`` of every delivery folder, by number.
+def _exists(filesystem, path: str) -> bool:
+    from pyarrow import fs as pafs
+
+    return filesystem.get_file_info(path).type != pafs.FileType.NotFound
+
+
+def create_file(path: str, text: str) -> bool:
+    """Write a small file that appears whole or not at all; False if it exists already.
 
-    One listing of the root; the commit marker is only looked up for
-    deliveries not already in ``known_committed`` (a commit is permanent), and
-    newly seen commits are added to it.
+    Of several writers one wins on local file systems and HDFS.  Object stores
+    do not promise that, so there only one may write at a time.
     """
+    import os
+
     from pyarrow import fs as pafs
 
-    filesystem, base = _filesystem(root)
-    known = known_committed if known_committed is not None else set()
-    found = []
-    for info in filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
-        if info.type != pafs.FileType.Directory:
-            continue
-        value = _partition_value(posixpath.basename(info.path), "delivery")
-        if value is None or not value.isdigit():
-            continue
-        number = int(value)
-        committed = number in known
-        if not committed:
-            marker = filesystem.get_file_info(posixpath.join(info.path, "_SUCCESS"))
-            committed = marker.type == pafs.FileType.File
-            if committed:
-                known.add(number)
-        found.append((number, committed))
-    return sorted(found)
-
-
-def last_committed_delivery(root: str, known_committed: set | None = None) -> int:
-    """Highest delivery number such that it and all lower ones are committed.
-
-    A delivery still being written holds back the ones after it, so they are
-    read in order once it commits.  Returns -1 for an empty store.
+    filesystem, target = _filesystem(path)
+    if _exists(filesystem, target):
+        return False
+    folder, name = posixpath.split(target)
+    filesystem.create_dir(folder, recursive=True)
+    scratch = posixpath.join(folder, f"_{uuid.uuid4().hex}-{name}")
+    with filesystem.open_output_stream(scratch) as handle:
+        handle.write(text.encode("utf-8"))
+    if not isinstance(filesystem, pafs.LocalFileSystem):
+        try:
+            filesystem.move(scratch, target)
+        except OSError:
+            if not _exists(filesystem, target):
+                raise
+            filesystem.delete_file(scratch)
+            return False
+        return True
+    try:
+        os.link(scratch, target)
+    except FileExistsError:
+        return False
+    finally:
+        filesystem.delete_file(scratch)
+    return True
+
+
+def read_json(path: str):
+    filesystem, target = _filesystem(path)
+    with filesystem.open_input_stream(target) as handle:
+        return json.loads(handle.read().decode("utf-8"))
+
+
+def last_numbered(root: str, name: str, known: int = -1) -> int:
+    """Highest n with a file ``<name>=<n>.json`` under ``root``, where they are numbered from 0 without gaps.
+
+    ``known`` is a number known to exist.  Looks ahead in growing steps and then
+    in shrinking ones instead of listing the folder.
     """
-    last = -1
-    for number, committed in list_deliveries(root, known_committed):
-        if not committed:
-            break
-        last = number
+    filesystem, base = _filesystem(root)
+
+    def there(number: int) -> bool:
+        return _exists(filesystem, posixpath.join(base, f"{name}={number}.json"))
+
+    last, step = known, 1
+    while there(last + step):
+        last, step = last + step, 2 * step
+    while step > 1:
+        step //= 2
+        if there(last + step):
+            last += step
     return last
 
 
-def _delivery_files(root: str, delivery: int, stream: str) -> dict[str, list[tuple[str, int]]]:
-    """Files of one stream in one delivery, as ``{shard_id: [(path, size)]}``."""
-    from pyarrow import fs as pafs
+def last_delivery(root: str, known: int = -1) -> int:
+    """Number of the newest delivery; -1 for an empty store."""
+    return last_numbered(root, "delivery", known)
 
-    filesystem, base = _filesystem(root)
-    delivery_dir = posixpath.join(base, f"delivery={delivery}")
-    shards: dict[str, list[tuple[str, int]]] = {}
-    for stream_info in filesystem.get_file_info(pafs.FileSelector(delivery_dir, allow_not_found=True)):
-        name = posixpath.basename(stream_info.path)
-        if stream_info.type != pafs.FileType.Directory or _partition_value(name, "stream_name") != stream:
-            continue
-        for shard_info in filesystem.get_file_info(pafs.FileSelector(stream_info.path)):
-            shard = _partition_value(posixpath.basename(shard_info.path), "shard_id")
-            if shard_info.type != pafs.FileType.Directory or shard is None:
-                continue
-            files = [
-                (f.path, f.size)
-                for f in filesystem.get_file_info(pafs.FileSelector(shard_info.path, recursive=True))
-                if f.type == pafs.FileType.File and not _is_hidden(posixpath.basename(f.path))
-            ]
-            if files:
-                shards.setdefault(shard, []).extend(files)
-    return shards
+
+class StoredFile(NamedTuple):
+    """A file of a delivery, as its index has it; ``low`` and ``high`` bound its sequence numbers."""
+
+    stream: str
+    shard: str
+    path: str
+    size: int
+    low: int | None
+    high: int | None
+
+
+def delivery_files(root: str, delivery: int, stream: str) -> list[StoredFile]:
+    """Files of one stream in one delivery, from its index, by their first sequence number."""
+    listed = (StoredFile(*entry) for entry in read_json(f"{root.rstrip('/')}/delivery={delivery}.json")["files"])
+    return sorted((file for file in listed if file.stream == stream), key=lambda file: (file.low or 0, file.path))
 
 
 def list_shards(root: str, stream: str) -> list[str]:
-    """Shards of ``stream`` holding at least one committed file, in name order."""
-    last = last_committed_delivery(root)
-    seen: set[str] = set()
-    for number, committed in list_deliveries(root):
-        if number > last or not committed:
-            break
-        seen.update(_delivery_files(root, number, stream))
-    return sorted(seen)
+    """Shards of ``stream`` holding at least one file, in name order."""
+    return sorted({f.shard for n in range(last_delivery(root) + 1) for f in delivery_files(root, n, stream)})
+
+
+class Position(NamedTuple):
+    """All deliveries up to ``delivery`` and the first ``files`` files of the one after it."""
+
+    delivery: int
+    files: int = 0
+
+    @classmethod
+    def of(cls, offset: dict) -> Position:
+        return cls(offset["delivery"], offset.get("files", 0))
+
+    def offset(self) -> dict:
+        return {"delivery": self.delivery, "files": self.files} if self.files else {"delivery": self.delivery}
+
+
+def next_position(root: str, stream: str, after: Position, max_bytes: int) -> Position:
+    """The position up to which the stream holds at most ``max_bytes`` after ``after``, or one file if that is larger."""
+    last, total = last_delivery(root, after.delivery), 0
+    for number in range(after.delivery + 1, last + 1):
+        for at, file in enumerate(delivery_files(root, number, stream)):
+            if number == after.delivery + 1 and at < after.files:
+                continue
+            if total and total + file.size > max_bytes:
+                return Position(number - 1, at)
+            total += file.size
+    return Position(last)
 
 
 # ---------------------------------------------------------------------------
@@ -243,23 +288,19 @@ def pin_start(root: str, options: dict, start_file: str) -> dict:
     launch rather than whenever the first micro-batch gets planned.  An
     existing file (a restart) is kept as it is.
     """
-    return _load_or_save_start(start_file, lambda: resolve_start(options, last_committed_delivery(root)))
+    return _load_or_save_start(start_file, lambda: resolve_start(options, last_delivery(root)))
 
 
 def _load_or_save_start(path: str, make) -> dict:
-    from pyarrow import fs as pafs
-
     filesystem, target = _filesystem(path)
-    if filesystem.get_file_info(target).type == pafs.FileType.File:
-        with filesystem.open_input_stream(target) as handle:
-            return json.loads(handle.read().decode("utf-8"))
-    spec = make()
-    filesystem.create_dir(posixpath.dirname(target), recursive=True)
-    scratch = f"{target}.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(scratch) as handle:
-        handle.write(json.dumps(spec, sort_keys=True).encode("utf-8"))
-    filesystem.move(scratch, target)
-    return spec
+    if not _exists(filesystem, target):
+        create_file(path, json.dumps(make(), sort_keys=True))
+    return read_json(path)
+
+
+def first_position(start_spec: dict) -> Position:
+    """Where the earliest shard of a start spec begins."""
+    return Position(min([start_spec["default_after"], *(shard["after"] for shard in start_spec["shards"].values())]))
 
 
 # ---------------------------------------------------------------------------
@@ -283,26 +324,26 @@ class ShardSlice(InputPartition):
         self.seq_floor = seq_floor
 
 
-def plan_slices(root, stream, start_spec, after, upto, max_bytes, listing_cache=None, known_committed=None):
-    """Read tasks for deliveries ``after < n <= upto`` of ``stream``.
+def plan_slices(root, stream, start_spec, after: Position, upto: Position, max_bytes, indexes=None):
+    """Read tasks for the files of ``stream`` between two positions.
 
     Files are grouped per shard; a shard's files are packed into tasks of at
-    most ``max_bytes`` bytes (at least one file each).
+    most ``max_bytes`` bytes (at least one file each).  Files that hold nothing
+    after a shard's stored sequence number are left out.
     """
-    cache = listing_cache if listing_cache is not None else {}
+    indexes = indexes if indexes is not None else {}
+    filesystem, base = _filesystem(root)
     per_shard: dict[str, list[tuple[str, int]]] = {}
-    for number, committed in list_deliveries(root, known_committed):
-        if number <= after:
-            continue
-        if number > upto or not committed:
-            break
-        if number not in cache:
-            cache[number] = _delivery_files(root, number, stream)
-        for shard, files in cache[number].items():
-            shard_start = start_spec["shards"].get(shard, {"after": start_spec["default_after"], "seq": None})
-            if number <= shard_start["after"]:
+    for number in range(after.delivery + 1, upto.delivery + (2 if upto.files else 1)):
+        if number not in indexes:
+            indexes[number] = delivery_files(root, number, stream)
+        first = after.files if number == after.delivery + 1 else 0
+        end = upto.files if number == upto.delivery + 1 else None
+        for file in indexes[number][first:end]:
+            start = start_spec["shards"].get(file.shard, {"after": start_spec["default_after"], "seq": None})
+            if number <= start["after"] or (start["seq"] is not None and (file.high or 0) <= start["seq"]):
                 continue
-            per_shard.setdefault(shard, []).extend(files)
+            per_shard.setdefault(file.shard, []).append((posixpath.join(base, file.path), file.size))
     slices = []
     for shard in sorted(per_shard):
         seq_floor = start_spec["shards"].get(shard, {}).get("seq")
@@ -423,6 +464,10 @@ def _common_options(options) -> tuple[str, str, int]:
     stream = options.get("streamname")
     if not root or not stream:
         raise ValueError("shardstore needs a store path and the streamName option")
+    service = {"region": options.get("regionname"), "endpoint_override": options.get("endpointurl")}
+    given = urlencode({key: value for key, value in service.items() if value})
+    if given and re.match("s3[an]?://", root):
+        root += ("&" if "?" in root else "?") + given
     max_bytes = int(options.get("maxbytesperpartition", _DEFAULT_MAX_BYTES))
     return root, stream, max_bytes
 
@@ -433,62 +478,61 @@ class _BatchReader(DataSourceReader):
     def __init__(self, options, schema: StructType):
         self.root, self.stream, self.max_bytes = _common_options(options)
         self.schema = schema
-        latest = last_committed_delivery(self.root)
+        latest = last_delivery(self.root)
         spec_options = _lower_keys(options)
         spec_options.setdefault("startingposition", "earliest")
         self.start = resolve_start(spec_options, latest)
         self.latest = latest
 
     def partitions(self):
-        return plan_slices(self.root, self.stream, self.start, -1, self.latest, self.max_bytes)
+        return plan_slices(self.root, self.stream, self.start, Position(-1), Position(self.latest), self.max_bytes)
 
     def read(self, partition):
         return read_slice(self.root, self.schema, partition)
 
 
 class _StreamReader(DataSourceStreamReader):
-    """Micro-batch reader; an offset is ``{"delivery": n}``, the last one read."""
+    """Micro-batch reader; an offset is a :class:`Position`."""
 
     def __init__(self, options, schema: StructType):
         self.options = _lower_keys(options)
         self.root, self.stream, self.max_bytes = _common_options(options)
         self.schema = schema
         self._start = None
-        self._listing: dict = {}
-        self._committed: set = set()
+        self._indexes: dict = {}
+        self._last = -1
 
     def _start_spec(self) -> dict:
         if self._start is None:
             def make():
-                return resolve_start(self.options, last_committed_delivery(self.root))
+                return resolve_start(self.options, last_delivery(self.root))
 
             start_file = self.options.get("startfile")
             self._start = _load_or_save_start(start_file, make) if start_file else make()
         return self._start
 
     def initialOffset(self) -> dict:
-        spec = self._start_spec()
-        afters = [spec["default_after"]] + [s["after"] for s in spec["shards"].values()]
-        return {"delivery": min(afters)}
+        return first_position(self._start_spec()).offset()
 
     def latestOffset(self) -> dict:
         self._start_spec()
-        return {"delivery": last_committed_delivery(self.root, self._committed)}
+        if self.options.get("upto"):
+            return json.loads(self.options["upto"])
+        self._last = last_delivery(self.root, self._last)
+        return Position(self._last).offset()
 
     def partitions(self, start: dict, end: dict):
-        if end["delivery"] <= start["delivery"]:
+        start, end = Position.of(start), Position.of(end)
+        if end <= start:
             return []
-        return plan_slices(
-            self.root, self.stream, self._start_spec(), start["delivery"], end["delivery"],
-            self.max_bytes, self._listing, self._committed,
-        )
+        return plan_slices(self.root, self.stream, self._start_spec(), start, end, self.max_bytes, self._indexes)
 
     def read(self, partition):
         return read_slice(self.root, self.schema, partition)
 
     def commit(self, end: dict) -> None:
-        for number in [n for n in self._listing if n <= end["delivery"]]:
-            del self._listing[number]
+        for number in [n for n in self._indexes if n <= end["delivery"]]:
+            del self._indexes[number]
 
 
 def register(spark) -> None:
@@ -505,32 +549,38 @@ def register(spark) -> None:
     spark.dataSource.register(ShardStoreDataSource)
 
 
-def append_delivery(df, root: str, delivery: int | None = None) -> int:
-    """Append ``df`` (record columns) to the store as the next delivery.
+def append_delivery(df, root: str) -> int:
+    """Append ``df`` (record columns) to the store as the next delivery and return its number.
 
     The write is a normal distributed Spark write partitioned by stream and
-    shard.  It goes to a hidden folder, which takes its delivery number only
-    when it is complete, so a failed write holds nothing back.  If another
-    producer takes the same number first, the next one is tried; a number
-    asked for by ``delivery`` must be free.  Returns the delivery number.
+    shard, into a folder of its own.  Nothing is visible before its index is.
     """
-    from pyarrow import fs as pafs
+    folder = f"data-{uuid.uuid4().hex}"
+    df.write.partitionBy(*_PARTITION_COLUMNS).parquet(f"{root.rstrip('/')}/{folder}")
+    return commit_delivery(df.sparkSession, root, folder)
 
-    filesystem, base = _filesystem(root)
 
-    def taken(number: int) -> bool:
-        return filesystem.get_file_info(posixpath.join(base, f"delivery={number}")).type != pafs.FileType.NotFound
+def commit_delivery(spark, root: str, folder: str) -> int:
+    """Make a complete folder of records under ``root`` the next delivery.
 
-    if delivery is not None and taken(delivery):
-        raise FileExistsError(f"{root} already has delivery {delivery}")
-    written = f"_writing-{uuid.uuid4().hex}"
-    df.write.partitionBy(*_PARTITION_COLUMNS).parquet(f"{root.rstrip('/')}/{written}")
-    while True:
-        existing = list_deliveries(root)
-        number = delivery if delivery is not None else (existing[-1][0] + 1 if existing else 0)
-        try:
-            filesystem.move(posixpath.join(base, written), posixpath.join(base, f"delivery={number}"))
-            return number
-        except OSError:
-            if delivery is not None or not taken(number):
-                raise
+    Spark reads the ranges of sequence numbers (one row per file reaches the
+    driver).  If another producer takes the number first, the next one is tried.
+    """
+    from pyspark.sql import functions as F
+
+    from sluice.sources.text import relative_path
+
+    root = root.rstrip("/")
+    files = (
+        spark.read.schema(RECORD_SCHEMA)
+        .parquet(f"{root}/{folder}")
+        .select(*_PARTITION_COLUMNS, "seq_no", relative_path(F.col("_metadata.file_path"), root).alias("path"), "_metadata.file_size")
+        .groupBy(*_PARTITION_COLUMNS, "path", "file_size")
+        .agg(F.min("seq_no"), F.max("seq_no"))
+        .collect()
+    )
+    index = json.dumps({"files": sorted(map(list, files), key=lambda file: file[2])})
+    number = last_delivery(root) + 1
+    while not create_file(f"{root}/delivery={number}.json", index):
+        number += 1
+    return number

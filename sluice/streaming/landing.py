@@ -22,6 +22,7 @@ of the root would see checkpoint files as data.
 
 from __future__ import annotations
 
+import json
 import posixpath
 from collections.abc import Callable
 
@@ -47,6 +48,29 @@ def _check_apart(root: str, checkpoint: str) -> None:
         raise ValueError("keep the checkpoint outside the output root (and vice versa)")
 
 
+OWNER_FILE = "_owner.json"
+
+
+def claim_root(root: str, checkpoint: str) -> None:
+    """Make the progress folder ``checkpoint`` the only one that writes to ``root``.
+
+    The first application to write to a root leaves its name there.  Another one
+    is refused, as two applications may stamp a batch with the same millisecond
+    and would then replace each other's folder.  Readers skip the file, whose
+    name starts with an underscore.
+    """
+    from sluice.sources.shard_store import create_file, read_json
+
+    owner = {"progress": checkpoint.rstrip("/")}
+    if not create_file(f"{root.rstrip('/')}/{OWNER_FILE}", json.dumps(owner)):
+        held_by = read_json(f"{root.rstrip('/')}/{OWNER_FILE}")
+        if held_by != owner:
+            raise ValueError(
+                f"{root} belongs to the application with progress in {held_by['progress']};"
+                " give each application a root of its own"
+            )
+
+
 class FlatBatchWriter:
     """``foreachBatch`` function writing a batch to ``<root>/<batch_ms>``.
 
@@ -87,6 +111,9 @@ def land_csv_batches(
     is there and stops).  Progress is kept in ``checkpoint``.
     """
     _check_apart(root, checkpoint)
+    if layout == "partitioned":
+        _check_sink_log(root, checkpoint)
+    claim_root(root, checkpoint)
     stamped = stamp_batches(prepare_for_csv(df))
     writer = stamped.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
     if query_name:
@@ -95,7 +122,6 @@ def land_csv_batches(
     if layout == "partitioned":
         if after_write is not None:
             raise ValueError("after_write needs the flat layout: Spark's own file sink has no such hook")
-        _check_sink_log(root, checkpoint)
         return writer.format("csv").options(**opts).partitionBy(STAMP).start(root)
     if layout == "flat":
         return writer.foreachBatch(FlatBatchWriter(root, opts, after_write)).start()
@@ -119,11 +145,11 @@ def _check_sink_log(root: str, checkpoint: str) -> None:
     if exists(root, "_spark_metadata") and not exists(checkpoint, "metadata"):
         raise ValueError(
             f"{root} holds batches of another application; give each application a root of its own"
-            " or use the flat layout"
         )
 
 
-def _committed_flat_folders(root: str) -> list[str]:
+def landed_folders(root: str) -> list[str]:
+    """Complete batch folders of a root in the flat layout, by stamp."""
     from pyarrow import fs as pafs
 
     from sluice.sources.shard_store import _filesystem
@@ -135,7 +161,7 @@ def _committed_flat_folders(root: str) -> list[str]:
         if info.type == pafs.FileType.Directory and name.isdigit():
             if filesystem.get_file_info(posixpath.join(info.path, "_SUCCESS")).type == pafs.FileType.File:
                 folders.append(f"{root.rstrip('/')}/{name}")
-    return folders
+    return sorted(folders, key=lambda folder: int(posixpath.basename(folder)))
 
 
 def read_landed(
@@ -144,15 +170,19 @@ def read_landed(
     layout: str = "partitioned",
     columns: tuple[str, ...] = ("value",),
     keep_whitespace: bool = False,
+    folders: list[str] | None = None,
 ) -> DataFrame:
-    """Committed output of :func:`land_csv_batches`: ``batch_ms`` + ``columns``."""
+    """Committed output of :func:`land_csv_batches`: ``batch_ms`` + ``columns``.
+
+    ``folders`` limits a read of the flat layout to some of :func:`landed_folders`.
+    """
     if layout == "partitioned":
         schema = ", ".join([f"`{name}` STRING" for name in columns] + [f"{STAMP} BIGINT"])
         reader = spark.read.schema(schema).option("multiLine", "true").option("lineSep", "\n")
         frame = reader.options(**csv_options(keep_whitespace)).csv(root)
         return frame.select(STAMP, *columns)
     if layout == "flat":
-        folders = _committed_flat_folders(root)
+        folders = landed_folders(root) if folders is None else folders
         if not folders:
             schema = ", ".join([f"{STAMP} BIGINT"] + [f"`{name}` STRING" for name in columns])
             return spark.createDataFrame([], schema)
@@ -193,6 +223,7 @@ def write_batch_metrics(
     partition, so a replayed batch is not counted twice.
     """
     _check_apart(root, checkpoint)
+    claim_root(root, checkpoint)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         (
@@ -256,6 +287,7 @@ def land_csv_split(
     """
     for root in outputs:
         _check_apart(root, checkpoint)
+        claim_root(root, checkpoint)
     writer = stamp_batches(df).writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
     if query_name:
         writer = writer.queryName(query_name)

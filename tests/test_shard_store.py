@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sluice.plans import jobs
 from sluice.sources import shard_store
+from sluice.sources.shard_store import Position
+from sluice.streaming.landing import read_landed
 
 SCHEMA = shard_store.RECORD_SCHEMA
 T0 = datetime(2025, 11, 3, tzinfo=timezone.utc)
@@ -80,15 +82,75 @@ def test_stored_positions(spark, workdir):
     assert collected(spark, out) == [("a", 3), ("b", 1), ("b", 2), ("b", 3)]
 
 
-def test_uncommitted_delivery_holds_back_later_ones(spark, workdir):
+def test_records_are_seen_only_once_their_index_is_there(spark, workdir):
     store = f"{workdir}/store"
     shard_store.append_delivery(records(spark, [("s", "a", 1, "x")]), store)
-    os.makedirs(f"{store}/delivery=1/stream_name=s/shard_id=a")
-    shard_store.append_delivery(records(spark, [("s", "a", 3, "x")]), store, delivery=2)
-    assert shard_store.last_committed_delivery(store) == 0
-    with open(f"{store}/delivery=1/_SUCCESS", "w"):
-        pass
-    assert shard_store.last_committed_delivery(store) == 2
+    rows = records(spark, [("s", "a", 2, "x")])
+    rows.write.partitionBy("stream_name", "shard_id").parquet(f"{store}/data-later")
+    assert jobs.read_shards(spark, store, "s").count() == 1
+    assert shard_store.commit_delivery(spark, store, "data-later") == 1
+    assert jobs.read_shards(spark, store, "s").count() == 2
+
+
+def test_number_of_a_delivery_is_given_once(spark, workdir, monkeypatch):
+    """A producer that takes a number after another one looked it up does not replace its delivery."""
+    store = f"{workdir}/store"
+    shard_store.append_delivery(records(spark, [("s", "a", 1, "x")]), store)
+    monkeypatch.setattr(shard_store, "last_delivery", lambda root, known=-1: -1)
+    assert shard_store.append_delivery(records(spark, [("s", "a", 2, "x")]), store) == 1
+
+
+def test_newest_number_is_found_without_a_listing(workdir):
+    for count in range(12):
+        assert shard_store.last_numbered(workdir, "n") == count - 1
+        assert shard_store.last_numbered(workdir, "n", known=count // 2 - 1) == count - 1
+        assert shard_store.create_file(f"{workdir}/n={count}.json", "{}")
+        assert not shard_store.create_file(f"{workdir}/n={count}.json", "[]")
+
+
+def test_resume_skips_files_below_the_stored_position(spark, workdir):
+    store = f"{workdir}/store"
+    for seq in (1, 2, 3):
+        shard_store.append_delivery(records(spark, [("s", "a", seq, "x")]), store)
+    spec = shard_store.resolve_start({"startingSequenceNumbers": '{"a": "2"}'}, -1)
+    slices = shard_store.plan_slices(store, "s", spec, Position(-1), Position(2), 1 << 30)
+    assert [len(part.files) for part in slices] == [1]
+
+
+class Cut(Exception):
+    """Stands for a crash, made up for the test."""
+
+
+@pytest.mark.parametrize("crash_at", [None, 0, 2])
+def test_backlog_lands_in_several_bounded_batches(spark, workdir, crash_at):
+    store, root, progress = f"{workdir}/store", f"{workdir}/out", f"{workdir}/progress"
+    for first in (0, 100):
+        rows = [("s", f"shard-{i % 3}", first + i, f"value {first + i}") for i in range(60)]
+        shard_store.append_delivery(records(spark, rows), store)
+    largest = max(f.size for n in (0, 1) for f in shard_store.delivery_files(store, n, "s"))
+    started = []
+
+    def start(**options):
+        started.append(options["upTo"])
+        query = jobs.stream_to_csv(spark, store, "s", root, "backfill", progress, "earliest", **options)
+        if len(started) - 1 == crash_at:
+            # The run ends, but the loop never hears of it.
+            query.awaitTermination()
+            raise Cut
+        return query
+
+    def drain():
+        return jobs.drain_in_batches(start, store, "s", "backfill", progress, max_batch_bytes=2 * largest)
+
+    if crash_at is not None:
+        with pytest.raises(Cut):
+            drain()
+    batches = drain()
+    landed = read_landed(spark, root)
+    assert batches > 1 and landed.select("batch_ms").distinct().count() == batches
+    assert sorted(r.value for r in landed.collect()) == sorted(f"value {f + i}" for f in (0, 100) for i in range(60))
+    drain()
+    assert read_landed(spark, root).count() == 120
 
 
 def test_one_task_per_shard_and_hot_shards_split(spark, workdir):
@@ -96,10 +158,10 @@ def test_one_task_per_shard_and_hot_shards_split(spark, workdir):
     rows = [("s", "hot", i, "x" * 50) for i in range(400)] + [("s", "cold", 1, "y")]
     shard_store.append_delivery(records(spark, rows).repartition(4), store)
     spec = shard_store.resolve_start({"startingPosition": "earliest"}, 0)
-    whole = shard_store.plan_slices(store, "s", spec, -1, 0, max_bytes=1 << 30)
+    whole = shard_store.plan_slices(store, "s", spec, Position(-1), Position(0), max_bytes=1 << 30)
     assert sorted(s.shard for s in whole) == ["cold", "hot"]
     largest = max(os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(store) for f in fs if f.endswith(".parquet"))
-    split = shard_store.plan_slices(store, "s", spec, -1, 0, max_bytes=largest)
+    split = shard_store.plan_slices(store, "s", spec, Position(-1), Position(0), max_bytes=largest)
     assert sum(1 for s in split if s.shard == "hot") == 4
     df = jobs.read_shards(spark, store, "s", maxBytesPerPartition=largest)
     assert df.count() == 401
@@ -110,11 +172,10 @@ def test_large_file_is_shared_out_by_row_groups(spark, workdir):
     store = f"{workdir}/store"
     rows = [("s", "hot", i, f"payload-{i:05d}-" + "x" * 200) for i in range(3000)]
     frame = records(spark, rows).coalesce(1)
-    frame.write.option("parquet.block.size", 64 * 1024).partitionBy("stream_name", "shard_id").parquet(
-        f"{store}/delivery=0"
-    )
+    frame.write.option("parquet.block.size", 64 * 1024).partitionBy("stream_name", "shard_id").parquet(f"{store}/large")
+    shard_store.commit_delivery(spark, store, "large")
     spec = shard_store.resolve_start({"startingPosition": "earliest"}, 0)
-    slices = shard_store.plan_slices(store, "s", spec, -1, 0, max_bytes=64 * 1024)
+    slices = shard_store.plan_slices(store, "s", spec, Position(-1), Position(0), max_bytes=64 * 1024)
     assert len(slices) > 1
     df = jobs.read_shards(spark, store, "s", maxBytesPerPartition=64 * 1024)
     got = sorted(r.seq_no for r in df.select("seq_no").collect())
@@ -139,3 +200,10 @@ def test_hadoop_names_of_s3_are_understood(monkeypatch):
     monkeypatch.setattr(fs, "FileSystem", type("Asked", (), {"from_uri": staticmethod(seen.append)}))
     shard_store._filesystem("s3a://bucket/streams?region=eu-west-1")
     assert seen == ["s3://bucket/streams?region=eu-west-1"]
+
+
+def test_region_and_endpoint_reach_the_service():
+    options = {"path": "s3a://bucket/streams", "streamName": "s", "regionName": "eu-west-1", "endpointUrl": "http://store:9000"}
+    root, _, _ = shard_store._common_options(options)
+    assert root == "s3a://bucket/streams?region=eu-west-1&endpoint_override=http%3A%2F%2Fstore%3A9000"
+    assert shard_store._common_options(options | {"path": "/data/streams"})[0] == "/data/streams"
