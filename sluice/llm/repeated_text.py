@@ -27,6 +27,8 @@ ANCHOR = 50
 SEGMENT = 1 << 22
 _PLACE = np.uint64((1 << 26) - 1)
 SHALLOW_WORDS = 2
+# Runs whose bytes are compared together; a single anchor may have more.
+COMPARED_RUNS = 20_000
 
 _BASE = 0x5851F42D4C957F2D
 _VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, np.uint64)
@@ -172,19 +174,21 @@ def _batches(doc, first, more, ahead, gram, whole, copies, compared) -> Iterator
 def _decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop runs whose anchor occurs once, decide those with an equal run, keep the rest for comparison."""
     table = pa.Table.from_batches(list(batches), _RUN)
+    anchored = table["gram"].is_valid().to_numpy()
     doc, first, more, ahead, gram, whole, copies = (
         column.fill_null(0).to_numpy() if column.null_count else column.to_numpy() for column in table.columns
     )
-    order = np.lexsort((whole, gram))
-    doc, first, more, ahead, gram, whole, copies = (
-        x[order] for x in (doc, first, more, ahead, gram, whole, copies)
+    order = np.lexsort((whole, gram, anchored))
+    doc, first, more, ahead, gram, whole, copies, anchored = (
+        x[order] for x in (doc, first, more, ahead, gram, whole, copies, anchored)
     )
-    heads, same = _group_sizes(gram, whole)
-    _, anchors = _group_sizes(gram)
+    heads, same = _group_sizes(gram, whole, anchored)
+    _, anchors = _group_sizes(gram, anchored)
     copies = np.where(same > 1, 2, copies)
     compared = np.zeros(len(doc), bool)
     compared[heads] = True
-    compared &= anchors > same  # other runs with this anchor differ
+    # Only where other runs with this anchor differ; runs sent on without one are decided.
+    compared &= anchored & (anchors > same)
     kept = compared | (copies > 1)
     yield from _batches(*(x[kept] for x in (doc, first, more, ahead, gram, whole, copies, compared)))
 
@@ -332,12 +336,27 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names)
 
 
+def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of some ``COMPARED_RUNS`` rows that hold whole anchors, from rows in the order of their anchors."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.num_rows for part in held) >= COMPARED_RUNS:
+            table = pa.Table.from_batches(held)
+            gram = table["gram"].to_numpy()
+            if whole := int(np.searchsorted(gram, gram[-1])):
+                yield table.slice(0, whole)
+                held = table.slice(whole).to_batches()
+    if held := [part for part in held if part.num_rows]:
+        yield pa.Table.from_batches(held)
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of text covered by stretches that equal another."""
-    tables = [batch for batch in batches if batch.num_rows]
-    if not tables:
-        return
-    table = pa.Table.from_batches(tables)
+    yield from map(_equal_ranges, _by_anchor(batches))
+
+
+def _equal_ranges(table: pa.Table) -> pa.RecordBatch:
     doc, first, ahead, gram, copies = (table.column(i).to_numpy().astype(np.int64) for i in range(5))
     run, place = equal_stretches(table.column(5).to_pylist(), ahead, gram, copies)
     order = np.lexsort((place, run))
@@ -346,7 +365,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last = np.append(new[1:], len(run)) - 1
     start = first[run[new]] + place[new]
     end = first[run[new]] + place[last] + LENGTH
-    yield pa.RecordBatch.from_arrays(
+    return pa.RecordBatch.from_arrays(
         [pa.array(doc[run[new]]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
         ["doc", "start", "end"],
     )
@@ -399,7 +418,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     fragments = texts.select("doc", "text")
     fragments = fragments.join(open_runs, "doc").mapInArrow(_fragments, FRAGMENT)
-    compared = fragments.repartition("gram").mapInArrow(_compared, RANGE)
+    compared = fragments.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compared, RANGE)
 
     decided = runs.where("copies > 1").select(
         "doc", F.col("first").alias("start"), (F.col("first") + F.col("more") + LENGTH).cast("int").alias("end")
