@@ -43,12 +43,23 @@ def text_part(text: Column) -> Column:
     return F.array(part)
 
 
-def _visit(part: Column) -> Column:
-    """What a part adds to the text: its escaped text or its placeholder."""
-    shown = F.coalesce(escape(part["text"]), F.lit(""))
-    for kind in ATTACHMENTS:
-        shown = F.when(part["type"] == kind, F.lit(f"<{kind}>")).otherwise(shown)
-    return shown
+def _flat(parts: Column) -> Column:
+    """The text of a message: its parts in order, attachments as placeholders.
+
+    Neighbouring texts are joined before they are escaped, so that two of them
+    cannot make up a control string between them.
+    """
+    state = "struct<done:string,open:string>"
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("open")).cast(state)
+
+    def visit(seen: Column, part: Column) -> Column:
+        text = F.concat(seen["open"], F.coalesce(part["text"], F.lit("")))
+        attached = F.concat(seen["done"], escape(seen["open"]), F.lit("<"), part["type"], F.lit(">"))
+        return F.when(part["type"].isin(*ATTACHMENTS), F.struct(attached.alias("done"), F.lit("").alias("open"))).otherwise(
+            F.struct(seen["done"].alias("done"), text.alias("open"))
+        )
+
+    return F.aggregate(parts, nothing, visit, lambda seen: F.concat(seen["done"], escape(seen["open"])))
 
 
 def format_conversations(
@@ -73,7 +84,7 @@ def format_conversations(
         F.struct(
             F.col(turn).alias("turn"),
             F.coalesce(F.col(role), F.lit("")).alias("role"),
-            F.array_join(F.transform(items, _visit), "").alias("text"),
+            _flat(items).alias("text"),
             F.transform(
                 attached,
                 lambda p: F.struct(
