@@ -59,8 +59,8 @@ def _features(good: bytes, bad: bytes, texts: list[str]) -> np.ndarray:
     """Per text: normalised size difference (bad minus good), how far its length counts, and 1.
 
     A few bytes say little about a text.  Both lengths are therefore taken
-    over ``SHORT`` more bytes, and an empty text keeps the score of the last
-    weight alone.
+    over ``SHORT`` more bytes, and an empty text is judged by the last weight
+    alone, which stands for the share of good texts.
     """
     pack_good, pack_bad = _compressor(good).compress, _compressor(bad).compress
     out = np.ones((len(texts), 3))
@@ -74,25 +74,38 @@ def _features(good: bytes, bad: bytes, texts: list[str]) -> np.ndarray:
     return out
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton's method, lightly regularised, both classes weighted alike."""
+def _fit_curve(x: np.ndarray, y: np.ndarray, good_share: float) -> tuple[float, ...]:
+    """Logistic regression by Newton's method, lightly regularised.
+
+    Each class weighs as much as it has of all labelled texts, however many of
+    it were sampled, so that scores are probabilities.  The constant is not
+    fitted: it says what is known of a text before it is read.
+    """
     scale = np.abs(x).mean(axis=0) + 1e-12
-    rows = x / scale
-    weight = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())) * len(y)
-    beta = np.zeros(x.shape[1])
+    rows, known = (x / scale)[:, :2], float(np.log(good_share / (1 - good_share)))
+    weight = np.where(y == 1, good_share / (y == 1).sum(), (1 - good_share) / (y == 0).sum()) * len(y)
+    beta = np.zeros(2)
     for _ in range(50):
-        p = _logistic(rows @ beta)
+        p = _logistic(rows @ beta + known)
         slope = rows.T @ (weight * (y - p)) - RIDGE * beta
-        bend = (rows * (weight * p * (1 - p))[:, None]).T @ rows + RIDGE * np.eye(len(beta))
+        bend = (rows * (weight * p * (1 - p))[:, None]).T @ rows + RIDGE * np.eye(2)
         step = np.linalg.solve(bend, slope)
         beta += step
         if np.abs(step).max() < 1e-8:
             break
-    return tuple(float(b) for b in beta / scale)
+    return (*(float(b) for b in beta / scale[:2]), known)
+
+
+def _excerpt(text: bytes) -> bytes:
+    """At most ``SAMPLE_EXCERPT`` bytes, in blocks spread evenly over the whole text."""
+    if len(text) <= SAMPLE_EXCERPT:
+        return text
+    starts = np.linspace(0, len(text) - BLOCK, SAMPLE_EXCERPT // BLOCK).astype(int)
+    return b"".join(text[at : at + BLOCK] for at in starts)
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    samples = [text.encode()[:SAMPLE_EXCERPT] for text in texts if text]
+    samples = [_excerpt(text.encode()) for text in texts if text]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few texts to train on: their own bytes serve as the dictionary
@@ -106,8 +119,9 @@ def fit(
 
     The sample is the labels whose id has the smallest hash, so it does not
     depend on row order.  Half of it makes the dictionaries and the other half
-    fits the curve.  Null texts and labels are left out.  Without texts of both
-    classes every score is 0.5.
+    fits the curve, which also takes in the share of good texts among all labels.
+    Null texts and labels are left out; a repeated label row counts as often as
+    it occurs.  Without texts of both classes every score is 0.5.
     """
     sample = None
     for value in (0, 1):
@@ -120,11 +134,10 @@ def fit(
     if not (good_texts and bad_texts):
         return QualityModel(b"\n" * 8, b"\n" * 8)
     good, bad = _dictionary(good_texts[::2]), _dictionary(bad_texts[::2])
-    # Too short to judge counts as good: a few empty texts say so to the curve.
-    good_texts = (good_texts[1::2] or good_texts) + [""] * (1 + len(good_texts) // 100)
-    bad_texts = bad_texts[1::2] or bad_texts
+    good_texts, bad_texts = good_texts[1::2] or good_texts, bad_texts[1::2] or bad_texts
     y = np.array([1] * len(good_texts) + [0] * len(bad_texts))
-    return QualityModel(good, bad, _fit_curve(_features(good, bad, good_texts + bad_texts), y))
+    share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(F.col(label).cast("double"))).first()[0]
+    return QualityModel(good, bad, _fit_curve(_features(good, bad, good_texts + bad_texts), y, share))
 
 
 def score(text: Column, model: QualityModel) -> Column:
