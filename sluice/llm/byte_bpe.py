@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -164,14 +165,22 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """Piece -> its ids as little-endian 32-bit integers, filled on demand."""
+    """Piece -> its ids as little-endian 32-bit integers, filled on demand.
+
+    When full, its entries become the old ones.  An old entry that is asked for
+    again comes back, so frequent pieces stay however many rare ones pass.
+    """
 
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
+        self.old: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode()), "<i4").tobytes()
+        ids = self.old.get(piece)
+        if ids is None:
+            ids = array("i", self.transducer.encode(piece.encode())).tobytes()
         if len(self) >= KEPT_PIECES:
+            self.old = dict(self)
             self.clear()
         if len(piece) <= 64:
             self[piece] = ids
