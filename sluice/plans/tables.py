@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import audit, split_plan, user_tables, users
+from sluice.operators import audit, linked_accounts, salvage, split_plan, user_tables, users
 from sluice.session import configure, new_run_folder
 from sluice.sinks.csv import read_csv, write_csv_run
 
@@ -110,6 +110,18 @@ def shard_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def salvaged_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User records recovered from payloads in other formats."""
+    configure(spark)
+    return salvage.salvage_users(read_table(spark, tables_dir, "stream_records"))
+
+
+def account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that belong together by the addresses they used."""
+    configure(spark)
+    return linked_accounts.linked_accounts(read_table(spark, tables_dir, "stream_records"))
+
+
 def payload_csv_copy(spark: SparkSession, tables_dir: str, keep_whitespace: bool = False) -> DataFrame:
     """Land every decoded payload as one-column CSV in a run folder; read it back.
 

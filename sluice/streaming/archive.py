@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluice.functions.payload import decode_utf8
+from sluice.operators.user_tables import BLANKS, stream_user_records
 from sluice.sources.shard_store import _filesystem, _partition_value
 from sluice.streaming.landing import DEFAULT_TRIGGER, _check_apart, claim_root
 
@@ -104,3 +106,38 @@ def archive_records(records: DataFrame, root: str, checkpoint: str, trigger: dic
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """The archived records; filters on ``stream_name`` and ``arrival_date`` read only those partitions."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(root).select(*ARCHIVE_COLUMNS)
+
+
+def requested_ids(requests: DataFrame) -> DataFrame:
+    """Ids (digits only) of the user records in ``requests``, each once."""
+    return stream_user_records(requests).select("id").where(F.col("id").rlike(r"\A[0-9]+\z")).distinct()
+
+
+def without_users(archive: DataFrame, ids: DataFrame) -> DataFrame:
+    """The archive's records that name none of the users in ``ids`` (column ``id``, digits only).
+
+    A record names a user by its partition key, or by the id anywhere in its
+    payload, whatever the format, with no ASCII letter, digit or full stop beside it.
+    """
+    runs = F.regexp_extract_all(decode_utf8("data"), F.lit(r"[A-Za-z0-9.]+"), F.lit(0))
+    key = F.array(F.btrim("partition_key", F.lit(BLANKS)))
+    names = F.array_distinct(F.concat(key, F.coalesce(runs, F.array().cast("array<string>"))))
+    numbers = F.filter(names, lambda name: name.rlike(r"\A[0-9]+\z"))
+    named = archive.select(*RECORD_KEY, F.explode(numbers).alias("id")).join(ids, "id", "left_semi")
+    return archive.join(named.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_anti")
+
+
+def erase_users(archive: DataFrame, ids: DataFrame, cleaned_root: str) -> None:
+    """Write the archive without some users' records to a new root.
+
+    The old archive is left as it is, so that a failed run loses nothing.  Once
+    this returns, point readers and the archiving job to the new root and remove the old one.
+    """
+    rows = archive.dropDuplicates(RECORD_KEY).withColumn("arrival_date", utc_date("arrival_ts"))
+    (
+        without_users(rows, ids)
+        .select(*ARCHIVE_COLUMNS)
+        .hint("rebalance", "stream_name", "arrival_date")
+        .write.partitionBy("stream_name", "arrival_date")
+        .parquet(cleaned_root)
+    )

@@ -8,8 +8,9 @@ import pytest
 from sluice.plans import jobs
 from sluice.sources import shard_store
 from sluice.streaming import compaction
-from sluice.streaming.archive import ArchiveWriter, read_archive
-from sluice.streaming.landing import land_csv_batches
+from sluice.streaming.archive import ArchiveWriter, erase_users, read_archive, requested_ids
+from sluice.streaming.landing import land_csv_batches, read_landed
+from sluice.streaming.reconciliation import land_missing, landing_differences
 
 DAY = 86_400_000
 
@@ -114,3 +115,33 @@ def test_a_root_belongs_to_one_application(spark, workdir, layout):
         start("first").awaitTermination()
     with pytest.raises(ValueError, match="another application|belongs to the application"):
         start("second")
+
+
+def test_erased_users_are_gone_and_others_keep_their_bytes(spark, workdir):
+    payloads = {1: b"A,B,17,x", 2: b"{id:17}", 3: b"A,B,170,x", 4: b"1.17", 5: b"a17", 6: b"\xff17\xff", 7: None, 8: b""}
+    rows = [record("a", seq, 3, data) for seq, data in payloads.items()]
+    rows.append(("s", "a", 9, " 17\t", rows[0][4], b"key"))
+    ids = requested_ids(table(spark, [record("a", 1, 3, b"A,B, 17 ,x"), record("a", 2, 3, b"A,B,no number,x")]))
+    for source, target in ((table(spark, rows * 2), "once"), (None, "twice")):
+        archive = read_archive(spark, f"{workdir}/once") if source is None else source
+        erase_users(archive, ids, f"{workdir}/{target}")
+        kept = {r.seq_no: r.data for r in read_archive(spark, f"{workdir}/{target}").collect()}
+        assert kept == {seq: payloads[seq] for seq in (3, 4, 5, 7, 8)}
+
+
+def test_lost_texts_are_found_and_landed_again(spark, workdir):
+    values = [b" a ", b"a", b"b\r\nc", b"", None, b"twice"]
+    records = table(spark, [record("a", seq, 3, data) for seq, data in enumerate(values)] * 2)
+    root = f"{workdir}/s"
+    land(spark, root, 0, ["a", "twice", "twice"])
+
+    def differences():
+        landed = read_landed(spark, root, "flat").selectExpr("'s' as stream_name", "value")
+        return landing_differences(records, landed)
+
+    found = differences()
+    assert {(r.value, r.n_records, r.n_landed) for r in found.collect()} == {
+        ("a", 2, 1), ("b\nc", 1, 0), ("", 1, 0), ("twice", 1, 2)
+    }
+    land_missing(found, "s", root, run_ms=5)
+    assert [(r.value, r.n_landed) for r in differences().collect()] == [("twice", 2)]

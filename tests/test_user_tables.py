@@ -8,6 +8,8 @@ import duckdb
 import pytest
 
 from sluice.operators import split_plan, user_tables
+from sluice.operators.linked_accounts import linked_accounts
+from sluice.operators.salvage import salvage_users
 from sluice.plans import tables
 from sluice.sources.shard_store import RECORD_SCHEMA
 
@@ -87,3 +89,47 @@ def test_split_plan_equals_its_sql(spark, tables_dir):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     expected = sorted(connection.execute(tables.SPLIT_PER_SHARD).fetchall())
     assert sorted(map(tuple, tables.shard_splits(spark, tables_dir).collect())) == expected
+
+
+def test_sessions_end_after_silence_whatever_the_slices(spark):
+    """Made-up visits: gaps just below and exactly at half an hour."""
+    minutes = [0, 29, 58, 88, 90, 300]
+    rows = [record(i, m, f"A,B,7,{m % 2}x") for i, m in enumerate(minutes)] + [record(99, 29, "A,B,8,ip")]
+    for slice_seconds in (60, 3600, 10**7):
+        found = user_tables.user_sessions(spark.createDataFrame(rows, RECORD_SCHEMA), 1800, slice_seconds).collect()
+        start = {(r.id, (r.session_start - T0.replace(tzinfo=None)).seconds // 60): (r.n_records, r.n_ips) for r in found}
+        assert start == {("7", 0): (3, 2), ("7", 88): (2, 1), ("7", 300): (1, 1), ("8", 29): (1, 1)}
+
+
+def test_accounts_are_linked_through_chains_of_addresses(spark):
+    chain = [(f"u{i:02}", f"10.0.0.{i + step}") for i in range(40) for step in (0, 1)]
+    busy = [(f"v{i}", "10.9.9.9") for i in range(11)]
+    others = [("x1", "2001:db8::1"), ("x2", "2001:DB8:0::0:1"), ("y1", "10.0.0.01"), ("y2", "10.0.0.01"), ("z", "10.1.1.1")]
+    rows = [record(i, i, f"A,B,{user},{ip}") for i, (user, ip) in enumerate(chain + busy + others)]
+    found = {r.id: (r.group_id, r.n_accounts) for r in linked_accounts(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()}
+    assert found == {**{f"u{i:02}": ("u00", 40) for i in range(40)}, "x1": ("x1", 2), "x2": ("x1", 2)}
+
+
+SALVAGED = {
+    '{"firstName": "A", "lastName": "B", "id": "1", "ip": ""}': ("json", "A", "B", "1", ""),
+    '{"firstName": "A", "lastName": "B", "id": 1, "ip": ""}': None,
+    "﻿A\tB\t1\t": ("tab", "A", "B", "1", ""),
+    "A;B;1;x": ("semicolon", "A", "B", "1", "x"),
+    "A;B;1": None,
+    '"Lee, Ann",B,1,x': ("comma", "Lee, Ann", "B", "1", "x"),
+    ' "A" ,B,1,x,more': ("comma", "A", "B", "1", "x"),
+    'A "quoted" name,B,1,x': None,
+    '"A,B,1,x': None,
+    "A,B,1,,": ("comma", "A", "B", "1", ""),
+    "A,B,,x,y": None,
+    "A,B,1,x": None,
+    "": None,
+    None: None,
+    "," * 20_000: None,
+}
+
+
+def test_records_in_other_formats_are_salvaged(spark):
+    rows = [record(i, 0, text) for i, text in enumerate(SALVAGED)] * 2
+    found = {r.seq_no: tuple(r)[3:] for r in salvage_users(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()}
+    assert found == {i: user for i, user in enumerate(SALVAGED.values()) if user}
