@@ -33,13 +33,12 @@ SPACE = "▁"
 # Letters and digits apart from other characters, each with the spaces before them.
 # Superscript digits go with the others.
 CHUNKS = rf"{SPACE}*[^\W_¹²³]+|{SPACE}*(?:[^\w{SPACE}]|[_¹²³])+|{SPACE}+"
-WHOLE = r"(?s:.+)"
 _AFTER_WORD = re.compile(f"(?<=[^ {SPACE}]) ")
 
 # Chunks up to these lengths share an array; longer ones have a heap.
 ROW_LENGTHS = (6, 10, 16, 32)
 TEXTS_AT_ONCE = 1024
-KEPT_UNITS = 300_000
+KEPT_UNITS = 500_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -57,7 +56,9 @@ class PieceEncoder:
         place = {score: i for i, score in enumerate(scores)}
         self.place_of = {piece: place[-self.library.get_score(i)] for piece, i in self.id_of.items()}
         cut = re.compile(CHUNKS).findall
-        self.cut = cut if all(len(cut(piece)) == 1 for piece in self.id_of) else re.compile(WHOLE).findall
+        # Other models may have pieces that reach across; their texts stay whole.
+        self.can_cut = all(len(cut(piece)) == 1 for piece in self.id_of)
+        self.cut = cut
         self._list_pairs()
         self.units: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
@@ -170,10 +171,15 @@ class PieceEncoder:
 
     def _units(self, text: str) -> list[str]:
         """Parts of a text that no piece reaches across; before each a space is left out."""
+        if not self.can_cut:
+            return [text]
         if text[0] == " " or "  " in text or SPACE in text:
             return _AFTER_WORD.split(text)
         return text.split(" ")
 
+    def _chunks(self, text: str) -> list[str]:
+        return self.cut(text) if self.can_cut else [text]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [self._units(text) if text else [] for text in texts]
@@ -184,7 +190,9 @@ class PieceEncoder:
             self.chunks.clear()
         found = [list(map(self.units.get, units)) for units in split]
         new = {unit for units, ids in zip(split, found) for unit in compress(units, map(not_, ids))}
-        cut = {unit: self.cut(SPACE + unit.replace(" ", SPACE)) for unit in new}
+        cut = {
+            unit: [SPACE + unit] if unit.isalpha() else self._chunks(SPACE + unit.replace(" ", SPACE)) for unit in new
+        }
         self._learn(list(set().union(*cut.values()) - self.chunks.keys()))
         for unit, chunks in cut.items():
             self.units[unit] = b"".join([self.chunks[chunk] for chunk in chunks])

@@ -52,6 +52,12 @@ def test_odd_texts_and_full_memory(encoder, library, monkeypatch):
         assert ids_of(encoder, texts) == library.encode(texts)
 
 
+def test_texts_stay_whole_where_pieces_reach_across_words(encoder, library, monkeypatch):
+    monkeypatch.setattr(encoder, "can_cut", False)
+    texts = ["one two  three ", " x", "▁", "a" * 50 + " b."]
+    assert ids_of(encoder, texts) == library.encode(texts)
+
+
 def test_columns_with_nulls_and_an_end_id(spark):
     rows = spark.createDataFrame([(None,), ("",), ("a b",)], "text string")
     ids = rows.select("text", sentence_pieces.encode(F.col("text"), MODEL, end=True).alias("ids"))
