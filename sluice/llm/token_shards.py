@@ -23,6 +23,9 @@ from sluice.llm.wavelet import WaveletMatrix
 # A shard takes whole documents until it holds this many tokens.
 SHARD_TOKENS = 1 << 20
 KEPT_WORDS = 500_000
+TEXTS_AT_ONCE = 1024
+# How byte-level vocabularies write a space.
+BYTE_SPACE = "Ġ"
 
 SHARD = (
     "part int, shard int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, planes array<binary>"
@@ -44,12 +47,28 @@ class WordEncoder:
         # Strings of special tokens inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        names = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
+        self.begins_word = np.array([name.startswith(BYTE_SPACE) for name in names])
         self.words: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode and remember words.
+
+        Words after a space are encoded as one text, which is much faster than
+        one by one.  A token that begins with a space then begins a word.
+        """
+        plain = [word for word in new if word[:1] == " " and word[1:].strip() == word[1:] != ""]
+        others = list(new.difference(plain))
+        self.words.update(zip(others, self._ids(others)))
+        ids = self._ids(["".join(plain)])[0]
+        starts = np.flatnonzero(self.begins_word[np.frombuffer(ids, "<u4")]) * 4
+        ends = [*starts[1:].tolist(), len(ids)]
+        self.words.update((word, ids[a:b]) for word, a, b in zip(plain, starts.tolist(), ends, strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut: list[list[str]] = []
@@ -58,11 +77,12 @@ class WordEncoder:
                 cut.append([text])
             else:
                 first, *rest = text.split(" ")
-                cut.append([first, *(" " + word for word in rest)])
+                cut.append([first, *[" " + word for word in rest]])
+        here = set().union(*cut)
         if len(self.words) > KEPT_WORDS:
-            self.words = {}
-        new = list({word for words in cut for word in words} - self.words.keys())
-        self.words.update(zip(new, self._ids(new)))
+            # Frequent words are among those of any batch.
+            self.words = {word: self.words[word] for word in here & self.words.keys()}
+        self._learn(here - self.words.keys())
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
 
@@ -105,8 +125,8 @@ def write(
         own, part, shard = encoder(definition), TaskContext.get().partitionId(), 0
         ids, tokens, size = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
                 for i, x in zip(some.column(0).to_pylist(), own.encode(some.column(1).to_pylist())):
                     ids.append(i)
                     tokens.append(x + end)
