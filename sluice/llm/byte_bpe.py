@@ -4,7 +4,8 @@ A text is cut into pieces by the vocabulary's split pattern.  Each piece runs
 through a transducer that reads one byte at a time and emits a token as soon as
 no later byte can change it.  Its states are made when first reached, so only
 the part of the (very large) machine that the corpus needs exists.  Pieces are
-remembered up to a fixed number, as natural text repeats them.
+remembered up to a fixed number, as natural text repeats them, and new short
+ones run side by side.
 """
 
 from __future__ import annotations
@@ -21,14 +22,18 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sluice.llm.byte_lockstep import Lockstep
+
 # The split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 KEPT_PIECES = 200_000
 KEPT_STATES = 120_000
-# Texts encoded before their Python strings are let go.
-TEXTS_AT_ONCE = 256
+# Pieces of at most this many bytes go through the transducer side by side.
+SHORT_PIECE = 32
+# Characters of text that are cut into pieces at once; a longer text goes alone.
+CHARS_AT_ONCE = 1_000_000
 NEVER = 1 << 62
 
 
@@ -164,29 +169,6 @@ class Transducer:
         return out
 
 
-class _Pieces(dict):
-    """Piece -> its ids as little-endian 32-bit integers, filled on demand.
-
-    When full, its entries become the old ones.  An old entry that is asked for
-    again comes back, so frequent pieces stay however many rare ones pass.
-    """
-
-    def __init__(self, transducer: Transducer):
-        self.transducer = transducer
-        self.old: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.old.get(piece)
-        if ids is None:
-            ids = array("i", self.transducer.encode(piece.encode())).tobytes()
-        if len(self) >= KEPT_PIECES:
-            self.old = dict(self)
-            self.clear()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
-
-
 class Codec:
     """Encoder and decoder for one rank file (lines of base64 token and rank)."""
 
@@ -194,12 +176,38 @@ class Codec:
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.split = regex.compile(pattern).findall
-        self.pieces = _Pieces(Transducer(self.ranks))
-        self.bytes_of = self.pieces.transducer.bytes_of
+        self.transducer = Transducer(self.ranks)
+        self.lockstep = Lockstep(self.transducer)
+        self.bytes_of = self.transducer.bytes_of
+        self.pieces: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian 32-bit integers."""
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers.
+
+        Pieces that are new among all texts are encoded together.  When the
+        memory for pieces is full, its entries become the old ones.  An old
+        entry that is met again comes back, so frequent pieces stay however
+        many rare ones pass.
+        """
+        cut = [self.split(text) for text in texts]
+        if len(self.pieces) >= KEPT_PIECES:
+            self.old, self.pieces = self.pieces, {}
+        new = set().union(*cut).difference(self.pieces)
+        self.pieces.update((piece, self.old[piece]) for piece in new if piece in self.old)
+        rest = [(piece, piece.encode()) for piece in new.difference(self.pieces)]
+        short = [(piece, read) for piece, read in rest if len(read) <= SHORT_PIECE]
+        self.pieces.update(zip((piece for piece, _ in short), self.lockstep.encode([read for _, read in short])))
+        long = {piece: array("i", self.transducer.encode(read)).tobytes() for piece, read in rest if len(read) > SHORT_PIECE}
+        self.pieces.update(long)
+        found = [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
+        for piece in long:
+            del self.pieces[piece]
+        return found
 
     def decode(self, ids) -> str:
         """The text of ``ids``; bytes that are not UTF-8 become U+FFFD."""
@@ -242,10 +250,16 @@ def encode(text: Column, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column
     def to_ids(texts: pa.Array) -> pa.Array:
         own = codec(rank_file, pattern)
         ids, ends = bytearray(), [0]
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist():
-                ids += own.encode(text) if text else b""
-                ends.append(len(ids) // 4)
+        held: list[str] = []
+        size = 0
+        for at, text in enumerate(texts, 1):
+            held.append(text.as_py() or "")
+            size += len(held[-1])
+            if size >= CHARS_AT_ONCE or at == len(texts):
+                for found in own.encode_all(held):
+                    ids += found
+                    ends.append(len(ids) // 4)
+                held, size = [], 0
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
 
     return to_ids(text)

@@ -82,7 +82,7 @@ class WordEncoder:
         if len(self.words) > KEPT_WORDS:
             # Frequent words are among those of any batch.
             self.words = {word: self.words[word] for word in here & self.words.keys()}
-        self._learn(here - self.words.keys())
+        self._learn(here.difference(self.words))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
 

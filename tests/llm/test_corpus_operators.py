@@ -282,3 +282,13 @@ def test_top_k_equals_brute_force_with_ties(spark):
 @pytest.mark.parametrize("operator", [ngram_join.similar_documents, repeated_text.remove_repeats, licenses.find, personal_data.find])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(table(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_short_pieces_side_by_side_equal_one_by_one():
+    codec = byte_bpe.Codec(byte_bpe._read(tokenizer_file("byte_bpe_50k.tiktoken")))
+    rng = random.Random(6)
+    alphabets = [b"ab", b"-=", b" ", b"etaoinshr", bytes(range(256))]
+    pieces = [bytes(rng.choices(rng.choice(alphabets), k=rng.randrange(1, 33))) for _ in range(3000)]
+    found = [np.frombuffer(ids, "<i4").tolist() for ids in codec.lockstep.encode(pieces)]
+    assert found == [codec.transducer.encode(piece) for piece in pieces]
+    assert codec.lockstep.encode([]) == []
