@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.long_texts import between, let, text_blocks
 from sluice.llm.wavelet import BitPlane, WaveletMatrix
 
 WINDOW = 10
@@ -216,18 +217,12 @@ def find(text: Column, benchmark: DataFrame, item: str = "item_id", body: str =
 
 def cut(text: Column, spans: Column) -> Column:
     """``text`` without the spans; a line break stands where each was."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def keep(acc: Column, span: Column) -> Column:
-        between = F.substr(text, (acc["at"] + 1).cast("int"), (span["start"] - acc["at"]).cast("int"))
-        return F.struct(span["end"].alias("at"), F.concat(acc["parts"], F.array(between)).alias("parts"))
-
-    rest = F.aggregate(
-        spans,
-        start,
-        keep,
-        lambda acc: F.concat(
-            F.array_join(acc["parts"], "\n"), F.lit("\n"), F.substr(text, (acc["at"] + 1).cast("int"))
-        ),
-    )
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+    def kept(blocks: Column) -> Column:
+        def before(span: Column, i: Column) -> Column:
+            return between(blocks, F.coalesce(F.get(spans, i - 1)["end"], F.lit(0).cast("bigint")), span["start"])
+
+        rest = between(blocks, F.get(spans, F.size(spans) - 1)["end"], F.length(text).cast("bigint"))
+        return F.concat(F.array_join(F.transform(spans, before), "\n"), F.lit("\n"), rest)
+
+    return F.when(F.size(spans) > 0, let(text_blocks(text), kept)).otherwise(text)

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.long_texts import between, let, running, text_blocks
+
 # Characters before and after a span in which a context word counts.
 NEARBY = 40
 
@@ -104,7 +106,7 @@ KINDS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda match: F.lit(True),
-        "mail|contact|write",
+        "e?mail|contact|write",
         0.8,
     ),
     Kind(
@@ -144,28 +146,33 @@ def _spans(kind: Kind, matches: Column, gaps: Column) -> Column:
     ``gaps`` are the texts between matches, so gap i comes before match i and
     running lengths give positions.
     """
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def add(acc: Column, item: Column) -> Column:
-        begin = acc["at"] + F.length(item["gap"])
-        end = begin + F.length(item["match"])
-        around = F.concat_ws(" ", F.right(item["gap"], F.lit(NEARBY)), F.left(item["next"], F.lit(NEARBY)))
-        score = F.lit(kind.score) + F.when(F.lower(around).rlike(kind.context), 0.2).otherwise(0.0)
-        span = F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"), score.alias("score"))
-        return F.struct(
-            end.alias("at"),
-            F.when(kind.confirm(item["match"]), F.concat(acc["spans"], F.array(span)))
-            .otherwise(acc["spans"])
-            .alias("spans"),
-        )
-
     items = F.transform(
         matches,
         lambda match, i: F.struct(
             match.alias("match"), F.get(gaps, i).alias("gap"), F.get(gaps, i + 1).alias("next")
         ),
     )
-    return F.aggregate(items, start, add, lambda acc: acc["spans"])
+
+    def span(item: Column, end: Column) -> Column:
+        around = F.concat_ws(" ", F.right(item["gap"], F.lit(NEARBY)), F.left(item["next"], F.lit(NEARBY)))
+        score = F.lit(kind.score) + F.when(F.lower(around).rlike(rf"\b(?:{kind.context})"), 0.2).otherwise(0.0)
+        return F.struct(
+            F.lit(kind.name).alias("kind"),
+            (end - F.length(item["match"])).alias("start"),
+            end.alias("end"),
+            score.alias("score"),
+        )
+
+    def placed(items: Column) -> Column:
+        widths = F.transform(items, lambda item: (F.length(item["gap"]) + F.length(item["match"])).cast("bigint"))
+        return let(
+            running(widths, lambda a, b: a + b),
+            lambda ends: F.transform(
+                items, lambda item, i: F.when(kind.confirm(item["match"]), span(item, F.get(ends, i)))
+            ),
+        )
+
+    return F.filter(let(items, placed), lambda found: found.isNotNull())
 
 
 def find(df: DataFrame, text: str = "text", spans: str = "spans", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
@@ -202,19 +209,22 @@ def find(df: DataFrame, text: str = "text", spans: str = "spans", kinds: tuple[K
 def mask(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; overlapping spans leave nothing behind."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def cut(acc: Column, span: Column) -> Column:
-        between = F.substr(text, (acc["at"] + 1).cast("int"), F.greatest(span["start"] - acc["at"], F.lit(0)).cast("int"))
-        tag = F.when(span["end"] > acc["at"], F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
-        return F.struct(
-            F.greatest(acc["at"], span["end"]).alias("at"), F.concat(acc["parts"], F.array(between, tag)).alias("parts")
-        )
+    def replaced(blocks: Column, ordered: Column, ends: Column) -> Column:
+        def piece(span: Column, i: Column) -> Column:
+            # How far the spans before this one reach.
+            done = F.coalesce(F.get(ends, i - 1), F.lit(0).cast("bigint"))
+            tag = F.when(span["end"] > done, F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
+            return F.concat(between(blocks, done, span["start"]), tag)
 
-    masked = F.aggregate(
+        rest = between(blocks, F.get(ends, F.size(ends) - 1), F.length(text).cast("bigint"))
+        return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
+
+    masked = let(
         ordered,
-        start,
-        cut,
-        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substr(text, (acc["at"] + 1).cast("int"))),
+        lambda own: let(
+            running(F.transform(own, lambda s: s["end"]), F.greatest),
+            lambda ends: let(text_blocks(text), lambda blocks: replaced(blocks, own, ends)),
+        ),
     )
     return F.when(F.size(spans) > 0, masked).otherwise(text)
