@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 # Segments per vector, coarse to fine.
 RESOLUTIONS = (1, 4, 16)
-# Queries in one pass over the candidates, and candidates compared at once.
+# Queries and candidates compared at once, and candidates that one task holds.
 QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 4096
+GROUP_ROWS = 100_000
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -64,15 +65,47 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack(column.to_numpy(zero_copy_only=False)).astype(np.float64)
 
 
+def _compared(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` of each group's candidates for every query that follows them.
+
+    Rows (group, whether a query, id, vector) come by group, candidates first,
+    so that one group's candidates are held and the queries pass by.
+    """
+    group, held = None, {}
+    for batch in batches:
+        groups, asks = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+        sizes = batch.column(3).value_lengths().to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero(np.diff(2 * groups + asks, prepend=-1, append=-1))
+        for low, high in zip(edges, edges[1:]):
+            if groups[low] != group:
+                group, held = groups[low], {}
+            run = batch.slice(low, high - low)
+            for size in np.unique(sizes[low:high]).tolist():
+                rows = run.filter(pa.array(sizes[low:high] == size))
+                ids, vectors = rows.column(2).to_numpy(), _matrix(rows.column(3))
+                if not asks[low]:
+                    blocks = range(0, len(ids), CANDIDATE_BLOCK)
+                    held.setdefault(size, []).extend((ids[at:][:CANDIDATE_BLOCK], vectors[at:][:CANDIDATE_BLOCK]) for at in blocks)
+                    continue
+                for at in range(0, len(ids), QUERY_BLOCK):
+                    best = Best(ids[at : at + QUERY_BLOCK], vectors[at : at + QUERY_BLOCK], k)
+                    for block in held.get(size, ()):
+                        best.add(*block)
+                    query, place = np.nonzero(best.scores > -np.inf)
+                    found = (best.ids[query], best.found[query, place], best.scores[query, place].astype(np.int64))
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, vec_id: str = "vec_id", vector: str = "vector") -> DataFrame:
     """Each query's ``k`` candidates of highest inner product, ties to the smaller id, itself left out.
 
     Vectors hold whole numbers (array<double>), so that sums are exact below
     2^53.  Rows with a null id or vector, or with a null or non-finite
     component, take no part, and vectors are compared with those of equal
-    length only.  Queries go in blocks of bounded size, each with one pass over
-    all candidates; every task returns its own best k, so what is shuffled
-    grows with queries and tasks, not with their product with candidates.
+    length only.  An id counts once; of several vectors under it, the least.
+
+    Candidates are dealt out in groups that a task can hold, and the (fewer)
+    queries are sent to every group.  Each group returns its own best k.
 
     Returns ``query_id``, ``rank`` from 1, the candidate's ``vec_id`` and ``score``.
     """
@@ -83,58 +116,20 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, vec_id: str = "
             F.col(vec_id).cast("bigint").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")
         )
 
-    candidates = usable(candidates)
-    context = candidates.sparkSession.sparkContext
-    parts = []
-    for block in _blocks(usable(queries)):
-        sent = context.broadcast(block)
-
-        def compare(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            best = {size: Best(ids, vectors, k) for size, (ids, vectors) in sent.value.items()}
-            for batch in batches:
-                sizes = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
-                for size in np.unique(sizes).tolist():
-                    if size in best:
-                        rows = batch.filter(pa.array(sizes == size))
-                        ids, vectors = rows.column(0).to_numpy(), _matrix(rows.column(1))
-                        for at in range(0, len(ids), CANDIDATE_BLOCK):
-                            best[size].add(ids[at : at + CANDIDATE_BLOCK], vectors[at : at + CANDIDATE_BLOCK])
-            for own in best.values():
-                query, place = np.nonzero(own.scores > -np.inf)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(own.ids[query]),
-                        pa.array(own.found[query, place]),
-                        pa.array(own.scores[query, place].astype(np.int64)),
-                    ],
-                    ["query_id", "vec_id", "score"],
-                )
-
-        parts.append(candidates.mapInArrow(compare, "query_id bigint, vec_id bigint, score bigint"))
-    if not parts:
-        return candidates.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
+    def once(df: DataFrame) -> DataFrame:
+        return usable(df).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+    count = candidates.count()
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    groups = max(1, -(-count // GROUP_ROWS), min(cores, -(-count // CANDIDATE_BLOCK)))
+    dealt = once(candidates).select(
+        F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group"), F.lit(False).alias("asks"), "vec_id", "vector"
+    )
+    sent = once(queries).select(
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(True).alias("asks"), "vec_id", "vector"
+    )
+    rows = dealt.unionByName(sent).repartition(groups, "group").sortWithinPartitions("group", "asks")
+    found = rows.mapInArrow(lambda batches: _compared(batches, k), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _blocks(queries: DataFrame) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """Queries in blocks, by vector length; only one block at a time is in memory here."""
-    rows: list = []
-
-    def block() -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        by_size: dict[int, list] = {}
-        for row in rows:
-            by_size.setdefault(len(row[1]), []).append(row)
-        return {n: (np.array([r[0] for r in own]), np.array([r[1] for r in own])) for n, own in by_size.items()}
-
-    for row in queries.toLocalIterator():
-        rows.append(row)
-        if len(rows) == QUERY_BLOCK:
-            yield block()
-            rows.clear()
-    if rows:
-        yield block()

@@ -265,11 +265,15 @@ def test_quality_scores_agree_with_the_share_of_good_texts(spark, tables_dir):
     assert model.scores([""])[0] == pytest.approx(known)
 
 
-def test_top_k_equals_brute_force_with_ties(spark):
+@pytest.mark.parametrize("group_rows", [30, 1000])
+def test_top_k_equals_brute_force_with_ties(spark, monkeypatch, group_rows):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-3, 4, (120, 16)).astype(float)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(500, None), (501, [1.0, None]), (502, [float("nan")] * 16)]
+    # Repeated rows, as a query and as candidates, change nothing.
+    rows += [rows[20], rows[20], rows[33]]
     df = spark.createDataFrame(rows, "vec_id bigint, vector array<double>")
+    monkeypatch.setattr(vector_search, "GROUP_ROWS", group_rows)
     got = sorted(tuple(r) for r in vector_search.top_k(df.where("vec_id % 20 = 0"), df, 4).collect())
     expected = []
     for i in range(0, 120, 20):
@@ -277,6 +281,7 @@ def test_top_k_equals_brute_force_with_ties(spark):
         best = [j for j in np.lexsort((np.arange(120), -score)) if j != i][:4]
         expected += [(i, n, int(j), int(score[j])) for n, j in enumerate(best, 1)]
     assert got == expected
+    assert vector_search.top_k(df.limit(0), df).count() == vector_search.top_k(df, df.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("operator", [ngram_join.similar_documents, repeated_text.remove_repeats, licenses.find, personal_data.find])
