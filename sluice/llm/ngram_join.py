@@ -26,6 +26,8 @@ WORDS = 5
 PERCENT = 75
 # Bytes of text that are hashed at once.
 SLICE_BYTES = 1 << 20
+# Bytes of text for each part of the matrix, which a task holds whole.
+PART_BYTES = 32 << 20
 # Matrix entries that are dealt out at once.
 DEALT_ENTRIES = 1_000_000
 # Rows of one tile, its entries at most, and columns multiplied at once.
@@ -307,12 +309,13 @@ def similar_documents(
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "ngram-join")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
 
     blocks = texts.mapInArrow(lambda batches: _incidence(batches, words, parts), BLOCK)
-    by_column = blocks.repartition("part").sortWithinPartitions("part")
-    by_row = by_column.mapInArrow(lambda batches: _shared_columns(batches, parts), BLOCK).repartition("part")
+    by_column = blocks.repartition(parts, "part").sortWithinPartitions("part")
+    by_row = by_column.mapInArrow(lambda batches: _shared_columns(batches, parts), BLOCK).repartition(parts, "part")
     candidates = by_row.sortWithinPartitions("part").mapInArrow(lambda batches: _candidate_rows(batches, percent), ROW)
     candidates.write.parquet(f"{folder}/rows")
     found = spark.read.schema(ROW).parquet(f"{folder}/rows")
