@@ -150,10 +150,15 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
 def shard_starts(shards: DataFrame) -> DataFrame:
     """Per ``part`` and ``shard``: ``start``, the tokens of all shards before it.
 
-    Only the sizes, one row per million tokens, are gathered to add them up.
+    Sizes are added up inside each part first; only one row per part is
+    gathered to add up the parts.
     """
-    before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    return shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    begins = parts.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("begin"))
+    before = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    inside = shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("inside"))
+    return inside.join(begins, "part").select("part", "shard", (F.col("begin") + F.col("inside")).alias("start"))
 
 
 def read_documents(shards: DataFrame, doc_id: str = "doc_id") -> DataFrame:

@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, personal_data, tables
+from sluice.llm import decontamination, personal_data, tables, token_shards
 from sluice.llm.long_texts import running
 
 from .conftest import ODD_TEXTS
@@ -121,3 +121,10 @@ def test_cutting_many_spans_from_a_long_text(spark):
     edges = [0, *(p for span in spans for p in span), len(text)]
     expected = "\n".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
     assert docs.select(decontamination.cut(F.col("text"), F.col("spans"))).first()[0] == expected
+
+
+def test_shard_starts_add_up_all_shards_before(spark):
+    sizes = {(part, shard): 10 * part + shard + 1 for part in (0, 2, 3) for shard in range(3)}
+    shards = spark.createDataFrame([(*key, n) for key, n in sizes.items()], "part int, shard int, n_tokens bigint")
+    starts = {(row.part, row.shard): row.start for row in token_shards.shard_starts(shards).collect()}
+    assert starts == {key: sum(n for other, n in sizes.items() if other < key) for key in sizes}
