@@ -76,6 +76,11 @@ NOTICES = {
         "nor the names of its contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission.",
     ),
+    "CC0-1.0": (
+        "[CC0 1.0] Universal",
+        "To the extent possible under law, the author has [waived all copyright] and related or neighboring rights to this "
+        "work",
+    ),
     "CC-BY-4.0": (
         "This work is licensed under a Creative Commons [Attribution 4.0] International License.",
         *_creative_commons("Attribution", "CC BY"),
@@ -115,6 +120,7 @@ NOTICES = {
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
         "of the Software.",
     ),
+    "MIT-0": ("under the [MIT No Attribution] License",),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "under the terms of the [Mozilla Public License], version [2.0]",
@@ -123,8 +129,19 @@ NOTICES = {
         '"Contributor" means each individual or legal entity that creates, contributes to the creation of, or owns '
         "Covered Software.",
     ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "released under the [Unlicense]",
+    ),
+}
+# Tags of the GNU licenses may say whether later versions are allowed too.
+NOTICES = {
+    name: (
+        *texts,
+        *(f"SPDX-License-Identifier: {name}{end}" for end in ("", *(("-only", "-or-later", "+") if "GPL" in name else ()))),
+    )
+    for name, texts in NOTICES.items()
 }
-NOTICES = {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in NOTICES.items()}
 
 
 TEMPLATES = (
@@ -133,8 +150,12 @@ TEMPLATES = (
 )
 
 
+# The identifier of a license tag is one word, so that MIT is not found in MIT-0.
+WORD = r"(?<=spdx-license-identifier:\x20?)[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*+\+?|[\p{L}\p{N}]+"
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def _shingles(words: Column, width: int) -> Column:

@@ -229,6 +229,13 @@ def test_license_texts_and_headers_are_told_apart(spark):
         copy, modify and sell copies of the Software""": ["MIT"],
         "This project is licensed under the MIT License": ["MIT"],
         "// SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: MIT. Next": ["MIT"],
+        "# SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "# SPDX-License-Identifier: MIT-Modern-Variant": [],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": ["GPL-2.0"],
+        "SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Dedicated to the public under CC0 1.0 Universal": ["CC0-1.0"],
         gnu.format("program", "General", "2"): ["GPL-2.0"],
         gnu.format("program", "General", "3"): ["GPL-3.0"],
         gnu.format("library", "Lesser General", "2.1"): ["LGPL-2.1"],
