@@ -41,7 +41,20 @@ def shared_addresses(records: DataFrame, most_accounts: int = MOST_ACCOUNTS) ->
     v6 = uses.where(F.contains("ip", F.lit(":"))).select("id", F.pandas_udf(_one_spelling, "string")("ip").alias("address"))
     known = v4.unionByName(v6.where("address is not null").distinct())
     shared = known.groupBy("address").agg(F.count("*").alias("n")).where(F.col("n").between(2, most_accounts))
-    return known.join(shared, "address", "left_semi").select("id", "address")
+    return known.join(shared.hint("merge"), "address", "left_semi").select("id", "address")
+
+
+def nearer_groups(uses: DataFrame, groups: DataFrame) -> DataFrame:
+    """One round: ``id``, ``group_id`` and whether it ``changed``, for ``groups`` over ``uses`` of addresses.
+
+    All sides grow with the accounts, so the joins shuffle them and send none
+    of them to every task.
+    """
+    at_address = uses.join(groups.hint("merge"), "id").groupBy("address").agg(F.min("group_id").alias("least"))
+    least = uses.join(at_address.hint("merge"), "address").groupBy("id").agg(F.min("least").alias("least"))
+    of_group = groups.select(F.col("id").alias("least"), F.col("group_id").alias("farther"))
+    moved = groups.join(least.hint("merge"), "id").join(of_group.hint("merge"), "least")
+    return moved.select("id", F.col("farther").alias("group_id"), (F.col("farther") != F.col("group_id")).alias("changed"))
 
 
 def linked_accounts(records: DataFrame, most_accounts: int = MOST_ACCOUNTS) -> DataFrame:
@@ -57,13 +70,8 @@ def linked_accounts(records: DataFrame, most_accounts: int = MOST_ACCOUNTS) -> D
     uses = spark.read.parquet(f"{folder}/uses")
     groups, turn, changed = uses.select("id", F.col("id").alias("group_id")).distinct(), 0, True
     while changed:
-        at_address = uses.join(groups, "id").groupBy("address").agg(F.min("group_id").alias("least"))
-        least = uses.join(at_address, "address").groupBy("id").agg(F.min("least").alias("least"))
-        of_group = groups.select(F.col("id").alias("least"), F.col("group_id").alias("farther"))
-        moved = groups.join(least, "id").join(of_group, "least")
-        moved = moved.select("id", F.col("farther").alias("group_id"), (F.col("farther") != F.col("group_id")).alias("changed"))
-        moved.write.parquet(f"{folder}/{turn}")
+        nearer_groups(uses, groups).write.parquet(f"{folder}/{turn}")
         written = spark.read.parquet(f"{folder}/{turn}")
         groups, changed, turn = written.drop("changed"), not written.where("changed").isEmpty(), turn + 1
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("n_accounts"))
-    return groups.join(sizes, "group_id").select("id", "group_id", "n_accounts")
+    return groups.join(sizes.hint("merge"), "group_id").select("id", "group_id", "n_accounts")

@@ -6,9 +6,10 @@ from datetime import datetime, timedelta, timezone
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.operators import split_plan, user_tables
-from sluice.operators.linked_accounts import linked_accounts
+from sluice.operators.linked_accounts import linked_accounts, nearer_groups, shared_addresses
 from sluice.operators.salvage import salvage_users
 from sluice.plans import tables
 from sluice.sources.shard_store import RECORD_SCHEMA
@@ -110,6 +111,15 @@ def test_accounts_are_linked_through_chains_of_addresses(spark):
     assert found == {**{f"u{i:02}": ("u00", 40) for i in range(40)}, "x1": ("x1", 2), "x2": ("x1", 2)}
 
 
+def test_linking_accounts_sends_no_table_to_every_task(spark):
+    records = spark.createDataFrame([record(i, i, f"A,B,u{i},10.0.0.1") for i in range(3)], RECORD_SCHEMA)
+    uses = spark.createDataFrame([("a", "10.0.0.1"), ("b", "10.0.0.1")], "id string, address string")
+    groups = uses.select("id", F.col("id").alias("group_id"))
+    for found in (shared_addresses(records), nearer_groups(uses, groups), linked_accounts(records)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
+
+
 SALVAGED = {
     '{"firstName": "A", "lastName": "B", "id": "1", "ip": ""}': ("json", "A", "B", "1", ""),
     '{"firstName": "A", "lastName": "B", "id": 1, "ip": ""}': None,
