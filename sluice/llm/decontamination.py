@@ -1,6 +1,6 @@
 """Benchmark phrases in training text, found with an FM-index per shard of the corpus.
 
-Each shard (one batch of texts) becomes a suffix-sorted index over words.  All
+Each shard (texts of bounded size together) becomes a suffix-sorted index over words.  All
 phrases are searched backwards, word by word, through the ranks of a wavelet
 matrix; sampled suffix positions then tell where they stand.  Overlapping
 occurrences merge into spans that can be cut out.
@@ -26,6 +26,8 @@ WINDOW = 10
 SAMPLED = 8
 # Phrases travel to the tasks in blocks of at most so many words.
 BLOCK_WORDS = 4_000_000
+# A shard ends with the text that brings it to so many characters.
+SHARD_CHARS = 1_000_000
 
 # Words are runs of 0-9, a-z and everything beyond ASCII, after lower-casing A-Z.
 _TO_WORDS = bytes(
@@ -198,6 +200,20 @@ def search_shard(texts: list[str | None], blocks: list[Phrases]) -> list[dict]:
     return out
 
 
+def shards(texts: pa.Array, chars: int = SHARD_CHARS) -> Iterator[list[str | None]]:
+    """The texts in order, in runs that end once they hold ``chars`` characters."""
+    held: list[str | None] = []
+    size = 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1] or "")
+        if size >= chars:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def find(text: Column, benchmark: DataFrame, item: str = "item_id", body: str = "text", window: int = WINDOW) -> Column:
     """``HITS`` of a text column: words, words inside benchmark phrases, items met and spans to cut.
 
@@ -210,7 +226,8 @@ def find(text: Column, benchmark: DataFrame, item: str = "item_id", body: str =
 
     @F.arrow_udf(HITS)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(search_shard(texts.to_pylist(), [block.value for block in blocks]), _HITS)
+        own = [block.value for block in blocks]
+        return pa.array([row for shard in shards(texts) for row in search_shard(shard, own)], _HITS)
 
     return search(text)
 

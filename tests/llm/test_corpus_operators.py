@@ -154,6 +154,11 @@ def test_benchmark_passages_are_found_and_cut(spark):
     assert all(row.hits.n_hit == 0 and row.rest == text for row, text in zip(rows[3:], ODD_TEXTS, strict=True))
 
 
+def test_benchmark_shards_have_a_bounded_size():
+    texts = ["a" * 400, None, "b" * 700, "", "c" * 5000, "d"]
+    assert list(decontamination.shards(pa.array(texts), 1000)) == [texts[:3], texts[3:5], texts[5:]]
+
+
 def test_personal_data_is_checked_and_masked(spark):
     # Made up: published test numbers for a card and an account.
     texts = ["mail a.b@c.org, card 4111 1111 1111 1111", "4111 1111 1111 1112", "GB82 WEST 1234 5698 7654 32 at 10.0.0.256"]
