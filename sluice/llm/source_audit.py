@@ -60,19 +60,22 @@ def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
     """``lang`` and ``term`` (bytes) of the terms in at least ``min_documents`` documents of the language."""
     schema = pa.schema([("lang", pa.string()), ("term", pa.binary()), ("n", pa.int64())])
 
-    def flat(counts: Counter) -> pa.RecordBatch:
-        langs, terms = zip(*counts) if counts else ((), ())
-        return _rows(schema, [langs, terms, list(counts.values())])
+    def flat(lang: str, counts: Counter) -> pa.RecordBatch:
+        return _rows(schema, [[lang] * len(counts), list(counts), list(counts.values())])
 
     def count(batches):
-        counts: Counter = Counter()
+        by_lang: dict[str, Counter] = {}
+        held = 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                counts.update((lang, term) for term in set(text.as_py().translate(LETTER_BYTES).split()))
-                if len(counts) > _COUNTED_TERMS:
-                    yield flat(counts)
-                    counts.clear()
-        yield flat(counts)
+                counts = by_lang.setdefault(lang, Counter())
+                held -= len(counts)
+                counts.update(set(text.as_py().translate(LETTER_BYTES).split()))
+                held += len(counts)
+                if held > _COUNTED_TERMS:
+                    yield from map(flat, by_lang.keys(), by_lang.values())
+                    by_lang, held = {}, 0
+        yield from map(flat, by_lang.keys(), by_lang.values())
 
     found = _documents(docs).select("lang", "text").mapInArrow(count, "lang string, term binary, n bigint")
     totals = found.groupBy("lang", "term").agg(F.sum("n").alias("n"))
