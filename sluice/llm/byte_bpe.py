@@ -13,7 +13,9 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +30,11 @@ from sluice.llm.byte_lockstep import Lockstep
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# The same pattern with the characters of each class spelled out.
+SPELLED_PATTERN = (
+    "'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+    "|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+)
 KEPT_PIECES = 200_000
 KEPT_STATES = 120_000
 # Pieces of at most this many bytes go through the transducer side by side.
@@ -169,13 +176,40 @@ class Transducer:
         return out
 
 
+def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
+    """Cuts a text into pieces.
+
+    Python's own expressions are some three times as fast as those that know
+    classes such as ``\\p{L}``.  They take the usual pattern over texts within
+    Unicode's first 65,536 characters, with the classes spelled out.
+    """
+    any_text = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return any_text
+    # Surrogates are no characters of a text.
+    known = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+
+    def spelled(kind: str) -> str:
+        return "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(f"{kind}+", known))
+
+    first_plane = re.compile(
+        SPELLED_PATTERN.format(letters=spelled(r"\p{L}"), numbers=spelled(r"\p{N}"), spaces=spelled(r"\s"))
+    ).findall
+
+    def split(text: str) -> list[str]:
+        within = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+        return first_plane(text) if within else any_text(text)
+
+    return split
+
+
 class Codec:
     """Encoder and decoder for one rank file (lines of base64 token and rank)."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.split = regex.compile(pattern).findall
+        self.split = splitter(pattern)
         self.transducer = Transducer(self.ranks)
         self.lockstep = Lockstep(self.transducer)
         self.bytes_of = self.transducer.bytes_of

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -48,6 +49,14 @@ def test_bpe_equals_tiktoken_and_decodes(spark):
         assert row.ids == known.encode_ordinary(row.text or "") and row.back == (row.text or "")
 
 
+def test_both_forms_of_the_split_pattern_cut_alike():
+    """Every character, next to a letter, a digit, a sign and spaces; and the odd texts."""
+    split, plain = byte_bpe.splitter(), regex.compile(byte_bpe.SPLIT_PATTERN).findall
+    characters = [chr(i) for i in range(0x11000) if not 0xD800 <= i < 0xE000]
+    for text in [*(text or "" for text in ODD_TEXTS), *(f"a{c}1{c}{c} {c}'s!{c} \n{c}  b" for c in characters)]:
+        assert split(text) == plain(text)
+
+
 def test_bpe_decodes_a_stream_cut_inside_a_character():
     codec = byte_bpe.Codec(byte_bpe._read(tokenizer_file("byte_bpe_50k.tiktoken")))
     ids = np.frombuffer(codec.encode("漢🙂字"), "<i4").tolist()
