@@ -20,8 +20,6 @@ import re
 from array import array
 from bisect import bisect_right
 from functools import lru_cache
-from itertools import compress
-from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -183,22 +181,20 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [self._units(text) if text else [] for text in texts]
+        here = set().union(*split)
         if len(self.units) > KEPT_UNITS:
             # Frequent ones are among those of any batch.
-            self.units = {unit: self.units[unit] for unit in set().union(*split) & self.units.keys()}
+            self.units = {unit: self.units[unit] for unit in here & self.units.keys()}
         if len(self.chunks) > KEPT_UNITS:
             self.chunks.clear()
-        found = [list(map(self.units.get, units)) for units in split]
-        new = {unit for units, ids in zip(split, found) for unit in compress(units, map(not_, ids))}
         cut = {
-            unit: [SPACE + unit] if unit.isalpha() else self._chunks(SPACE + unit.replace(" ", SPACE)) for unit in new
+            unit: [SPACE + unit] if unit.isalpha() else self._chunks(SPACE + unit.replace(" ", SPACE))
+            for unit in here.difference(self.units)
         }
         self._learn(list(set().union(*cut.values()) - self.chunks.keys()))
         for unit, chunks in cut.items():
             self.units[unit] = b"".join([self.chunks[chunk] for chunk in chunks])
-        return [
-            b"".join([known or self.units[unit] for unit, known in zip(units, ids)]) for units, ids in zip(split, found)
-        ]
+        return [b"".join(map(self.units.__getitem__, units)) for units in split]
 
 
 def _packed(ids) -> bytes:
