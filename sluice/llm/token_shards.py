@@ -40,7 +40,7 @@ class WordEncoder:
     Texts with wider gaps are encoded as they are.
     """
 
-    _wide_gap = re.compile(r"\s \s|  ").search
+    _wide_gap = re.compile(r" (?:(?<=\s )(?=\s)| )").search
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
