@@ -7,25 +7,28 @@ often a token occurs and where, without unpacking the shard.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sluice.llm.byte_bpe import splitter
 from sluice.llm.wavelet import WaveletMatrix
+from sluice.llm.words import PieceMemory
 
 # A shard takes whole documents until it holds this many tokens.
 SHARD_TOKENS = 1 << 20
-KEPT_WORDS = 500_000
+KEPT_PIECES = 500_000
 TEXTS_AT_ONCE = 1024
-# How byte-level vocabularies write a space.
-BYTE_SPACE = "Ġ"
+# How byte-level vocabularies write a line break.
+BYTE_LINE_BREAK = "Ċ"
 
 SHARD = (
     "part int, shard int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, planes array<binary>"
@@ -33,57 +36,60 @@ SHARD = (
 
 
 class WordEncoder:
-    """A tokenizer whose results for space-separated words are remembered.
+    """A tokenizer whose results for the pieces of texts are remembered.
 
-    Byte-level vocabularies attach one space to the word after it, so a text
-    may be cut before any space that has white space on at most one side.
-    Texts with wider gaps are encoded as they are.
+    Byte-level vocabularies cut texts into pieces by a pattern and encode each
+    alone, so equal pieces have equal ids.  A single space goes to the piece
+    after it.  Tokenizers that work in another way get whole texts.
     """
 
-    _wide_gap = re.compile(r" (?:(?<=\s )(?=\s)| )").search
+    # A space beside other white space or at the end, where words do not tell the pieces.
+    _odd_space = r"[\t-\r\x{85}\pZ] | [\t-\r\x{85}\pZ]| $"
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         # Strings of special tokens inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        names = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
-        self.begins_word = np.array([name.startswith(BYTE_SPACE) for name in names])
-        self.words: dict[str, bytes] = {}
+        steps = json.loads(definition)
+        cut = steps.get("pre_tokenizer") or {}
+        self.can_cut = (
+            not any(steps.get(step) for step in ("normalizer", "truncation", "padding"))
+            and all(token["special"] for token in steps.get("added_tokens", []))
+            and cut.get("type") == "ByteLevel"
+            and cut.get("use_regex", True)
+            and not cut.get("add_prefix_space", True)
+        )
+        self.line_break = self.tokenizer.token_to_id(BYTE_LINE_BREAK)
+        self.memory = PieceMemory(" ", splitter(), self._ids_of_pieces, KEPT_PIECES)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, new: set[str]) -> None:
-        """Encode and remember words.
-
-        Words after a space are encoded as one text, which is much faster than
-        one by one.  A token that begins with a space then begins a word.
-        """
-        plain = [word for word in new if word[:1] == " " and word[1:].strip() == word[1:] != ""]
-        others = list(new.difference(plain))
-        self.words.update(zip(others, self._ids(others)))
-        ids = self._ids(["".join(plain)])[0]
-        starts = np.flatnonzero(self.begins_word[np.frombuffer(ids, "<u4")]) * 4
-        ends = [*starts[1:].tolist(), len(ids)]
-        self.words.update((word, ids[a:b]) for word, a, b in zip(plain, starts.tolist(), ends, strict=True))
+    def _ids_of_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces as lines of one text, which is faster than one by one; white space is encoded by itself."""
+        spaces = [i for i, piece in enumerate(pieces) if piece.isspace()]
+        lines = pieces.copy()
+        for i in spaces:
+            lines[i] = "-"
+        ids = self._ids(["\n".join(lines)])[0]
+        ends = [*(np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_break) * 4).tolist(), len(ids)]
+        found = [ids[a:b] for _, a, b in zip(lines, [0, *(end + 4 for end in ends[:-1])], ends, strict=True)]
+        for i, own in zip(spaces, self._ids([pieces[i] for i in spaces])):
+            found[i] = own
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut: list[list[str]] = []
-        for text in texts:
-            if self._wide_gap(text):
-                cut.append([text])
-            else:
-                first, *rest = text.split(" ")
-                cut.append([first, *[" " + word for word in rest]])
-        here = set().union(*cut)
-        if len(self.words) > KEPT_WORDS:
-            # Frequent words are among those of any batch.
-            self.words = {word: self.words[word] for word in here & self.words.keys()}
-        self._learn(here.difference(self.words))
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        if not self.can_cut:
+            return self._ids(texts)
+        odd = pc.match_substring_regex(pa.array(texts, pa.large_string()), self._odd_space).to_pylist()
+        # No space stands before a text's first word.
+        cut = [(text, "", "") if whole else text.partition(" ") for text, whole in zip(texts, odd)]
+        first = self.memory.encode([start for start, _, _ in cut])
+        others = self.memory.encode_words([rest or None for _, _, rest in cut])
+        return [start + rest for start, rest in zip(first, others)]
 
 
 @lru_cache(maxsize=1)

@@ -53,7 +53,8 @@ class WaveletMatrix:
         for level in reversed(range(width)):
             bits = (values & values.dtype.type(1 << level)) != 0
             planes.append(BitPlane.of(bits))
-            values = np.concatenate((values[~bits], values[bits]))
+            # Positions are faster than masks here, as the bits change often.
+            values = np.concatenate((values[np.flatnonzero(~bits)], values[np.flatnonzero(bits)]))
         return cls(planes)
 
     @classmethod
@@ -112,7 +113,7 @@ class WaveletMatrix:
         for level, plane in reversed(list(self._levels())):
             bits = plane.bits()
             values = np.empty(self.length, dtype)
-            values[~bits] = below[: plane.zeros]
-            values[bits] = below[plane.zeros :] | dtype(1 << level)
+            values[np.flatnonzero(~bits)] = below[: plane.zeros]
+            values[np.flatnonzero(bits)] = below[plane.zeros :] | dtype(1 << level)
             below = values
         return below
