@@ -27,11 +27,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from sluice.llm.words import PieceMemory
+
 SPACE = "▁"
 # Letters and digits apart from other characters, each with the spaces before them.
 # Superscript digits go with the others.
 CHUNKS = rf"{SPACE}*[^\W_¹²³]+|{SPACE}*(?:[^\w{SPACE}]|[_¹²³])+|{SPACE}+"
-_AFTER_WORD = re.compile(f"(?<=[^ {SPACE}]) ")
 
 # Chunks up to these lengths share an array; longer ones have a heap.
 ROW_LENGTHS = (6, 10, 16, 32)
@@ -58,8 +59,7 @@ class PieceEncoder:
         self.can_cut = all(len(cut(piece)) == 1 for piece in self.id_of)
         self.cut = cut
         self._list_pairs()
-        self.units: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.memory = PieceMemory(SPACE, self._chunks, self._ids_of_chunks)
 
     def _list_pairs(self) -> None:
         """Number all symbols that can be joined, and note for each pair of them its place and the joined symbol."""
@@ -151,50 +151,38 @@ class PieceEncoder:
                 agenda[i, j] = self._entries(symbols[i, j], symbols[i, j + 1])
         return found
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode chunks that are new, check them and remember them."""
-        chunks.sort(key=len)
+    def _ids_of_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Encode chunks and check them."""
+        order = sorted(range(len(chunks)), key=lambda i: len(chunks[i]))
+        by_length = [chunks[i] for i in order]
         found: list[bytes | None] = []
         for width in ROW_LENGTHS:
-            end = bisect_right(chunks, width, key=len)
+            end = bisect_right(by_length, width, key=len)
             if end > len(found):
-                found += self.join_rows(chunks[len(found) : end], width)
+                found += self.join_rows(by_length[len(found) : end], width)
         found += [None] * (len(chunks) - len(found))
-        for chunk, ids in zip(chunks, found):
-            self.chunks[chunk] = ids or _packed(i for piece in self.join_by_heap(chunk) for i in self.ids(piece))
+        ids = [b""] * len(chunks)
+        for i, own in zip(order, found):
+            ids[i] = own or _packed(token for piece in self.join_by_heap(chunks[i]) for token in self.ids(piece))
         # The library puts a space before each text, so that it can take these chunks alone.
-        alone = [chunk for chunk in chunks if chunk[0] == SPACE and len(chunk) > 1]
-        for chunk, ids in zip(alone, self.library.encode([chunk[1:] for chunk in alone], num_threads=1)):
-            self.chunks[chunk] = _packed(ids)
-
-    def _units(self, text: str) -> list[str]:
-        """Parts of a text that no piece reaches across; before each a space is left out."""
-        if not self.can_cut:
-            return [text]
-        if text[0] == " " or "  " in text or SPACE in text:
-            return _AFTER_WORD.split(text)
-        return text.split(" ")
+        alone = [i for i, chunk in enumerate(chunks) if chunk[0] == SPACE and len(chunk) > 1]
+        for i, known in zip(alone, self.library.encode([chunks[i][1:] for i in alone], num_threads=1)):
+            ids[i] = _packed(known)
+        return ids
 
     def _chunks(self, text: str) -> list[str]:
         return self.cut(text) if self.can_cut else [text]
 
+    def _has_single_spaces(self, text: str) -> bool:
+        return text[0] != " " and text[-1] != " " and "  " not in text and SPACE not in text
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        split = [self._units(text) if text else [] for text in texts]
-        here = set().union(*split)
-        if len(self.units) > KEPT_UNITS:
-            # Frequent ones are among those of any batch.
-            self.units = {unit: self.units[unit] for unit in here & self.units.keys()}
-        if len(self.chunks) > KEPT_UNITS:
-            self.chunks.clear()
-        cut = {
-            unit: [SPACE + unit] if unit.isalpha() else self._chunks(SPACE + unit.replace(" ", SPACE))
-            for unit in here.difference(self.units)
-        }
-        self._learn(list(set().union(*cut.values()) - self.chunks.keys()))
-        for unit, chunks in cut.items():
-            self.units[unit] = b"".join([self.chunks[chunk] for chunk in chunks])
-        return [b"".join(map(self.units.__getitem__, units)) for units in split]
+        self.memory.make_room(KEPT_UNITS)
+        by_word = [text if text and self.can_cut and self._has_single_spaces(text) else None for text in texts]
+        whole = [text and not words for text, words in zip(texts, by_word)]
+        others = iter(self.memory.encode([SPACE + text.replace(" ", SPACE) for text, own in zip(texts, whole) if own]))
+        return [next(others) if own else ids for own, ids in zip(whole, self.memory.encode_words(by_word))]
 
 
 def _packed(ids) -> bytes:

@@ -61,7 +61,7 @@ class WordEncoder:
             and not cut.get("add_prefix_space", True)
         )
         self.line_break = self.tokenizer.token_to_id(BYTE_LINE_BREAK)
-        self.memory = PieceMemory(" ", splitter(), self._ids_of_pieces, KEPT_PIECES)
+        self.memory = PieceMemory(" ", splitter(), self._ids_of_pieces)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -84,6 +84,7 @@ class WordEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if not self.can_cut:
             return self._ids(texts)
+        self.memory.make_room(KEPT_PIECES)
         odd = pc.match_substring_regex(pa.array(texts, pa.large_string()), self._odd_space).to_pylist()
         # No space stands before a text's first word.
         cut = [(text, "", "") if whole else text.partition(" ") for text, whole in zip(texts, odd)]

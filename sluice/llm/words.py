@@ -41,24 +41,24 @@ class _Numbers(dict):
 
 
 class PieceMemory:
-    """Encodes texts piece by piece and remembers the ids of up to some ``kept`` pieces.
+    """Encodes texts piece by piece and remembers the ids of the pieces.
 
     ``cut`` parts a text into pieces, and ``ids_of`` gives the ids of new ones as
     32-bit integers.  A piece may begin with ``space`` but not hold it after
     another character.
     """
 
-    def __init__(
-        self, space: str, cut: Callable[[str], list[str]], ids_of: Callable[[list[str]], list[bytes]], kept: int
-    ):
-        self.space, self.cut, self.ids_of, self.kept = space, cut, ids_of, kept
+    def __init__(self, space: str, cut: Callable[[str], list[str]], ids_of: Callable[[list[str]], list[bytes]]):
+        self.space, self.cut, self.ids_of = space, cut, ids_of
         self.numbers = _Numbers()
         # By number: whether the piece begins with a space, and where its ids are.
         self.leads, self.start, self.size = np.zeros(0, bool), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, "<i4")
 
-    def _forget(self) -> None:
-        """Keep the later half; frequent pieces of the other one are soon met again."""
+    def make_room(self, kept: int) -> None:
+        """Forget the earlier half of more than ``kept`` pieces; its frequent ones are soon met again."""
+        if len(self.numbers) <= kept:
+            return
         pieces = list(self.numbers)[len(self.numbers) // 2 :]
         self.numbers = _Numbers(zip(pieces, range(len(pieces))))
         self.leads, self.start, self.size = (x[-len(pieces) :] for x in (self.leads, self.start, self.size))
@@ -66,8 +66,6 @@ class PieceMemory:
 
     def _look_up(self, pieces: list[str]) -> np.ndarray:
         """Numbers of pieces; new ones are encoded."""
-        if len(self.numbers) > self.kept:
-            self._forget()
         known = len(self.numbers)
         found = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
         if len(self.numbers) > known:

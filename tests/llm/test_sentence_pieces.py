@@ -76,3 +76,11 @@ def test_whole_documents_table(spark, tables_dir, library):
         want[row.doc_id] = (len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts))
     got = {row.doc_id: tuple(row)[1:] for row in tables.sentence_piece_round_trip(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_the_words_of_a_batch_are_cut_together(encoder, library, monkeypatch):
+    cut = []
+    monkeypatch.setattr(encoder, "cut", lambda text, own=encoder.cut: cut.append(text) or own(text))
+    texts = [" ".join(f"w{i}.{i + j}" for i in range(100)) for j in range(10)]
+    assert ids_of(encoder, texts) == library.encode(texts)
+    assert len(cut) == 1

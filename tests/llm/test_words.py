@@ -54,7 +54,7 @@ def test_pieces_are_learned_once_and_words_cut_once():
         learned.extend(new)
         return [np.array([len(piece)], "<i4").tobytes() for piece in new]
 
-    memory = PieceMemory(" ", pieces, ids_of, 100)
+    memory = PieceMemory(" ", pieces, ids_of)
     found = memory.encode_words(["a bb. a", None, "bb. a", "a"])
     assert [np.frombuffer(ids, "<i4").tolist() for ids in found] == [[2, 3, 1, 2], [], [3, 1, 2], [2]]
     assert cut == [" a bb."] and learned == [" a", " bb", "."]
