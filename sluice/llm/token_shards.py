@@ -26,7 +26,7 @@ from sluice.llm.words import PieceMemory
 # A shard takes whole documents until it holds this many tokens.
 SHARD_TOKENS = 1 << 20
 KEPT_PIECES = 500_000
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 2048
 # How byte-level vocabularies write a line break.
 BYTE_LINE_BREAK = "Ċ"
 
