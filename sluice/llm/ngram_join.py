@@ -25,11 +25,13 @@ from sluice.session import new_run_folder
 WORDS = 5
 PERCENT = 75
 # Bytes of text that are hashed at once.
-SLICE_BYTES = 1 << 20
-# Bytes of text for each part of the matrix, which a task holds whole.
-PART_BYTES = 32 << 20
-# Matrix entries that are dealt out at once.
-DEALT_ENTRIES = 1_000_000
+SLICE_BYTES = 1 << 18
+# Bytes of text for each part of the matrix, which a task holds packed.
+PART_BYTES = 8 << 20
+# Matrix entries that are unpacked and sorted at once.
+SLICE_ENTRIES = 500_000
+# Packed blocks that are searched at once for the entries of a slice.
+BLOCKS = 64
 # Rows of one tile, its entries at most, and columns multiplied at once.
 TILE_ROWS = 1024
 TILE_ENTRIES = 4_000_000
@@ -102,64 +104,78 @@ def shingles(texts: Iterable[str | None], size: int = WORDS) -> Iterator[tuple[i
         yield from _slice_shingles(held, size)
 
 
-BLOCK = "part int, ids binary, keys binary, sizes binary, counts binary, columns binary, weights binary"
+# Either documents or packed matrix entries: of each row its key, size and number of columns, then all columns.
+BLOCK = "part int, members binary, keys binary, sizes binary, counts binary, columns binary, weights binary"
+MEMBER = np.dtype([("id", "<i8"), ("key", "<i8"), ("n", "<i4")])
+ENTRY_FIELDS = {"keys": "<i8", "sizes": "<i4", "counts": "<i4", "columns": "u1", "weights": "<i4"}
 
 
-def _block(part: int, **stored: np.ndarray) -> pa.RecordBatch:
-    """One row of :data:`BLOCK`; arrays that are not given are null."""
-    names = ["ids", "keys", "sizes", "counts", "columns", "weights"]
-    blobs = [pa.array([stored[name].tobytes() if name in stored else None], pa.binary()) for name in names]
-    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *blobs], ["part", *names])
+def _blocks(parts: np.ndarray, **stored: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """Rows of :data:`BLOCK`, one for each part, from arrays and where each part starts in them; others are null."""
+
+    def blobs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+        ends = np.append(starts, len(values)) * (values.nbytes // max(1, len(values)))
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+
+    names = ["members", *ENTRY_FIELDS]
+    columns = [blobs(*stored[name]) if name in stored else pa.nulls(len(parts), pa.binary()) for name in names]
+    return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *columns], ["part", *names])
 
 
 def _deal(
-    parts: int, by: np.ndarray, keys: np.ndarray, sizes: np.ndarray, columns: np.ndarray, **weights: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Matrix entries dealt out to ``parts`` blocks, each stored by row: key, size and count, then its columns.
+    parts: int, by: np.ndarray, row: np.ndarray, keys: np.ndarray, sizes: np.ndarray, columns: np.ndarray, **weights: np.ndarray
+) -> pa.RecordBatch:
+    """Matrix entries (``row`` and column) dealt out to ``parts`` blocks; keys and sizes are looked up by row.
 
     Entries of a row must come together.
     """
     place = (by % parts).astype(np.min_scalar_type(parts))
     order = np.argsort(place, kind="stable")
-    place, keys, sizes, columns = (x[order] for x in (place, keys, sizes, columns))
-    weights = {name: x[order].astype(np.int32) for name, x in weights.items()}
-    edges = np.flatnonzero(np.diff(place.astype(np.int64), prepend=-1, append=-1))
-    for a, b in zip(edges, edges[1:]):
-        first = np.flatnonzero(np.diff(keys[a:b], prepend=-1))
-        yield _block(
-            int(place[a]),
-            keys=keys[a:b][first],
-            sizes=sizes[a:b][first].astype(np.int32),
-            counts=np.diff(first, append=b - a).astype(np.int32),
-            columns=columns[a:b].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6],
-            **{name: x[a:b] for name, x in weights.items()},
-        )
-
-
-def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], list[np.ndarray]]]:
-    """The blocks of documents and the matrix entries (key, size, column and weight) of one part after another.
-
-    Blocks must come in order of their part, so that only one part is held.
+    place, row = place[order], row[order]
+    new = np.append(True, place[1:] != place[:-1])
+    starts = np.flatnonzero(new)
+    first = np.flatnonzero(new | np.append(True, row[1:] != row[:-1]))
+    row, row_starts = row[first], np.searchsorted(first, starts)
+    packed = np.ascontiguousarray(columns[order].astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)[:, :6])
+    return _blocks(
+        place[starts],
+        keys=(keys[row], row_starts),
+        sizes=(sizes[row].astype(np.int32), row_starts),
+        counts=(np.diff(first, append=len(order)).astype(np.int32), row_starts),
+        columns=(packed, starts),
+        **{name: (x[order].astype(np.int32), starts) for name, x in weights.items()},
+    )
+
+
+def _packed(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+    """The matrix entries of a batch, still packed, some blocks at a time."""
+    for at in range(0, batch.num_rows, BLOCKS):
+        blocks = batch.slice(at, BLOCKS)
+        yield {
+            name: np.frombuffer(b"".join(blob for blob in blocks.column(name).to_pylist() if blob), kind)
+            for name, kind in ENTRY_FIELDS.items()
+        }
+
+
+def _slices(packed: list[dict[str, np.ndarray]], by: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """Matrix entries (key, size, column and weight) in slices of bounded size.
+
+    Entries that agree in ``by``, keys or columns, come in the same slice.
     """
-    blocks = (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows))
-    kinds = (np.int64, np.int32, np.int64, np.int32)
-    for _, part in groupby(blocks, key=lambda block: block.column(0)[0].as_py()):
-        members: list[pa.RecordBatch] = []
-        found: list[list[np.ndarray]] = [[], [], [], []]
-        for block in part:
-            ids, keys, sizes, counts, columns, weights = (column[0].as_buffer() for column in block.columns[1:])
-            if ids is not None:
-                members.append(block)
-                continue
-            counts = np.frombuffer(counts, np.int32)
-            wide = np.zeros((len(columns) // 6, 8), np.uint8)
-            wide[:, :6] = np.frombuffer(columns, np.uint8).reshape(-1, 6)
-            found[0].append(np.repeat(np.frombuffer(keys, np.int64), counts))
-            found[1].append(np.repeat(np.frombuffer(sizes, np.int32), counts))
-            found[2].append(wide.view("<i8").ravel())
-            if weights is not None:
-                found[3].append(np.frombuffer(weights, np.int32))
-        yield members, [np.concatenate([np.zeros(0, kind), *found.pop(0)]) for kind in kinds]
+    count = -(-sum(len(block["columns"]) for block in packed) // (6 * SLICE_ENTRIES))
+    for number in range(count):
+        found = []
+        for block in packed:
+            wide = np.zeros((len(block["columns"]) // 6, 8), np.uint8)
+            wide[:, :6] = block["columns"].reshape(-1, 6)
+            columns = wide.view("<i8").ravel()
+            row = np.repeat(np.arange(len(block["keys"]), dtype=np.int32), block["counts"])
+            # Shifted, as the remainder of the whole value has already chosen the part.
+            turn = (columns >> 24) % count if by == "columns" else ((block["keys"] >> 24) % count)[row]
+            own = np.flatnonzero(turn == number)
+            row, weights = row[own], block["weights"]
+            found.append((block["keys"][row], block["sizes"][row], columns[own], weights[own] if len(weights) else weights))
+        yield tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _incidence(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iterator[pa.RecordBatch]:
@@ -170,48 +186,77 @@ def _incidence(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iter
     for batch in batches:
         if not batch.num_rows:
             continue
-        found = list(shingles(batch.column(1).to_pylist(), size))
-        ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        keys = np.fromiter((key for key, _ in found), np.int64, len(found))
-        yield _block(int(ids[0] % parts), ids=ids, keys=keys, sizes=np.array([len(x) for _, x in found], np.int32))
-        rows = dict(found)
-        rows.pop(0, None)
-        ends = np.cumsum([len(x) for x in rows.values()]) // DEALT_ENTRIES
-        for _, dealt in groupby(zip(ends, rows.items()), key=lambda row: row[0]):
-            own, columns = zip(*(row for _, row in dealt))
-            counts = np.array([len(x) for x in columns])
-            columns = np.concatenate(columns)
-            yield from _deal(parts, columns, np.repeat(np.array(own, np.int64), counts), np.repeat(counts, counts), columns)
+        members = np.zeros(batch.num_rows, MEMBER)
+        members["id"] = batch.column(0).to_numpy(zero_copy_only=False)
+        seen, rows, held, entries = {0}, [], [], 0
+        for at, (key, found) in enumerate(shingles((text.as_py() for text in batch.column(1)), size)):
+            members["key"][at], members["n"][at] = key, len(found)
+            if key not in seen:
+                seen.add(key)
+                rows.append(at)
+                held.append(found)
+                entries += len(found)
+            if held and (entries >= SLICE_ENTRIES or at == batch.num_rows - 1):
+                row, columns = np.repeat(np.array(rows, np.int32), [len(x) for x in held]), np.concatenate(held)
+                yield _deal(parts, columns, row, members["key"], members["n"], columns)
+                rows, held, entries = [], [], 0
+        yield _blocks(members["id"][:1] % parts, members=(members, np.zeros(1, np.int64)))
 
 
 def _shared_columns(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Entries of columns that hold two rows or more, weighted by that number and dealt out by row."""
-    for members, (keys, sizes, columns, _) in _by_part(batches):
-        yield from members
+    """Entries of columns that hold two rows or more, weighted by that number and dealt out by row.
+
+    All entries of a column must be in ``batches``.
+    """
+    packed, shared = [], []
+    for batch in batches:
+        yield batch.filter(batch.column("members").is_valid())
+        packed.extend(_packed(batch))
+        del batch
+    for keys, sizes, columns, _ in _slices(packed, "columns"):
         order = np.lexsort((keys, columns))
         keys, sizes, columns = keys[order], sizes[order], columns[order]
         new = (np.diff(columns, prepend=-1) != 0) | (np.diff(keys, prepend=-1) != 0)
         keys, sizes, columns = keys[new], sizes[new], columns[new]
         first = np.flatnonzero(np.diff(columns, prepend=-1))
-        counts = np.diff(first, append=len(columns))
+        counts = np.diff(first, append=len(columns)).astype(np.int32)
         weights = np.repeat(counts, counts)
-        kept = np.flatnonzero(weights > 1)
-        kept = kept[np.argsort(keys[kept], kind="stable")]
-        if len(kept):
-            yield from _deal(parts, keys[kept], keys[kept], sizes[kept], columns[kept], weights=weights[kept])
+        kept = weights > 1
+        shared.append((keys[kept], sizes[kept], columns[kept], weights[kept]))
+    packed.clear()
+    if not shared:
+        return
+    keys, sizes, columns, weights = (np.concatenate(x) for x in zip(*shared))
+    shared.clear()
+    # A row's entries are dealt out together, so that its key is stored once.
+    count = -(-len(keys) // SLICE_ENTRIES)
+    turn = keys % parts * count // parts
+    for number in range(count):
+        own = np.flatnonzero(turn == number)
+        own = own[np.argsort(keys[own], kind="stable")]
+        if len(own):
+            first = np.flatnonzero(np.diff(keys[own], prepend=-1))
+            row = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(first, append=len(own)))
+            yield _deal(parts, keys[own], row, keys[own][first], sizes[own][first], columns[own], weights=weights[own])
 
 
 ROW = "id bigint, key bigint, n int, columns array<bigint>"
 
 
 def _candidate_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Documents (without columns), and rows (without id) that keep enough columns, these in order from rare to frequent."""
-    names = ["id", "key", "n", "columns"]
-    for members, (keys, sizes, columns, weights) in _by_part(batches):
-        for member in members:
-            ids, own, n = (np.frombuffer(member.column(i)[0].as_py(), kind) for i, kind in ((1, np.int64), (2, np.int64), (3, np.int32)))
-            none = pa.nulls(len(ids), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(own), pa.array(n), none], names)
+    """Documents (without columns), and rows (without id) that keep enough columns, these in order from rare to frequent.
+
+    All entries of a row must be in ``batches``.
+    """
+    names, packed = ["id", "key", "n", "columns"], []
+    for batch in batches:
+        for blob in batch.column("members").drop_null():
+            found = np.frombuffer(blob.as_buffer(), MEMBER)
+            own = [pa.array(np.ascontiguousarray(found[name])) for name in MEMBER.names]
+            yield pa.RecordBatch.from_arrays([*own, pa.nulls(len(found), pa.list_(pa.int64()))], names)
+        packed.extend(_packed(batch))
+        del batch
+    for keys, sizes, columns, weights in _slices(packed, "keys"):
         order = np.lexsort((columns, weights, keys))
         keys, sizes, columns = keys[order], sizes[order], columns[order]
         first = np.flatnonzero(np.diff(keys, prepend=-1))
@@ -314,9 +359,8 @@ def similar_documents(
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
 
     blocks = texts.mapInArrow(lambda batches: _incidence(batches, words, parts), BLOCK)
-    by_column = blocks.repartition(parts, "part").sortWithinPartitions("part")
-    by_row = by_column.mapInArrow(lambda batches: _shared_columns(batches, parts), BLOCK).repartition(parts, "part")
-    candidates = by_row.sortWithinPartitions("part").mapInArrow(lambda batches: _candidate_rows(batches, percent), ROW)
+    by_row = blocks.repartitionById(parts, "part").mapInArrow(lambda batches: _shared_columns(batches, parts), BLOCK)
+    candidates = by_row.repartitionById(parts, "part").mapInArrow(lambda batches: _candidate_rows(batches, percent), ROW)
     candidates.write.parquet(f"{folder}/rows")
     found = spark.read.schema(ROW).parquet(f"{folder}/rows")
     members = found.where("id is not null").select("id", "key", F.col("n").cast("bigint").alias("n"))

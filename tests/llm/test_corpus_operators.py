@@ -1,6 +1,7 @@
 """The corpus operators against brute force, round trips and reference tokenizers, on small made-up rows."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -140,6 +141,38 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert got == near_components(texts)
 
 
+def text_batch(texts):
+    return pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["id", "text"])
+
+
+def test_matrix_entries_in_small_slices_give_the_same_rows(monkeypatch):
+    texts = made_up(6, 20, 80, 500)
+    texts += [f"{text} more" for text in texts] + texts[:3] + ["one two", "", None]
+
+    def candidates():
+        shared = ngram_join._shared_columns(ngram_join._incidence(iter([text_batch(texts)]), 5, 1), 1)
+        rows = [row for batch in ngram_join._candidate_rows(shared, 75) for row in batch.to_pylist()]
+        return sorted(rows, key=lambda row: (row["id"] is None, row["id"] or 0, row["key"]))
+
+    whole = candidates()
+    assert len(whole) == len(texts) + 40 and [row["id"] for row in whole[: len(texts)]] == list(range(len(texts)))
+    monkeypatch.setattr(ngram_join, "SLICE_ENTRIES", 300)
+    monkeypatch.setattr(ngram_join, "BLOCKS", 2)
+    assert candidates() == whole
+
+
+def test_a_part_of_the_matrix_is_not_unpacked_as_a_whole():
+    texts = made_up(7, 2000, 1000, 100_000)
+    blocks = list(ngram_join._incidence(iter([text_batch(texts)]), 5, 1))
+    tracemalloc.start()
+    for _ in ngram_join._shared_columns(iter(blocks), 1):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Two million entries: six bytes each when packed, and some fifty when unpacked and sorted.
+    assert peak < 80_000_000
+
+
 def test_tiles_and_columns_in_blocks_give_the_same_links(monkeypatch):
     rng = np.random.default_rng(2)
     rows = [np.unique(rng.integers(0, 60, 50)) for _ in range(30)]
