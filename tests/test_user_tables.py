@@ -102,6 +102,42 @@ def test_sessions_end_after_silence_whatever_the_slices(spark):
         assert start == {("7", 0): (3, 2), ("7", 88): (2, 1), ("7", 300): (1, 1), ("8", 29): (1, 1)}
 
 
+@pytest.mark.parametrize("slice_seconds", [60, 3600, 10**6])
+def test_sessions_equal_a_walk_over_each_users_records(spark, slice_seconds):
+    """Made-up visits with ties, empty and repeated addresses, and records without time, payload or id."""
+    rng = random.Random(11)
+    rows = [record(i, rng.randrange(3000), f"A,B, {rng.randrange(9)} ,{rng.choice(['x', 'y', ' '])}{',' * (i % 3)}") for i in range(500)]
+    rows += rows[:20]
+    expected, going = {}, {}
+    for _, _, _, _, ts, data in sorted(rows, key=lambda row: row[4]):
+        _, _, user, ip = (field.strip() for field in data.decode().split(",")[:4])
+        start, end = going.get(user, (ts, ts))
+        start = ts if ts - end >= timedelta(minutes=30) else start
+        going[user] = start, ts
+        expected.setdefault((user, start), []).append((ts, ip))
+    expected = {
+        (user, start.replace(tzinfo=None), own[-1][0].replace(tzinfo=None), len(own), len({ip for _, ip in own} - {""}))
+        for (user, start), own in expected.items()
+    }
+    left_out = [("s", "a", 900, "k", None, b"A,B,1,z"), record(901, 1, None), record(902, 1, "A,B, ,z"), record(903, 1, "")]
+    records = spark.createDataFrame(rows + left_out, RECORD_SCHEMA).repartition(4)
+    found = [tuple(r) for r in user_tables.user_sessions(records, slice_seconds=slice_seconds).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
+def test_sessions_read_their_records_once(spark, workdir):
+    spark.createDataFrame([record(1, 0, "A,B,7,x")], RECORD_SCHEMA).write.parquet(f"{workdir}/records")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # An adaptive plan shows what it shares only once it has run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sessions = user_tables.user_sessions(spark.read.parquet(f"{workdir}/records"))
+        plan = sessions._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 1, plan
+
+
 def test_accounts_are_linked_through_chains_of_addresses(spark):
     chain = [(f"u{i:02}", f"10.0.0.{i + step}") for i in range(40) for step in (0, 1)]
     busy = [(f"v{i}", "10.9.9.9") for i in range(11)]
