@@ -104,10 +104,11 @@ def shingles(texts: Iterable[str | None], size: int = WORDS) -> Iterator[tuple[i
         yield from _slice_shingles(held, size)
 
 
-# Either documents or packed matrix entries: of each row its key, size and number of columns, then all columns.
-BLOCK = "part int, members binary, keys binary, sizes binary, counts binary, columns binary, weights binary"
+# Documents, row sizes, or packed matrix entries: of each row its key and number of columns, then all columns.
+BLOCK = "part int, members binary, sizes binary, keys binary, counts binary, columns binary, weights binary"
 MEMBER = np.dtype([("id", "<i8"), ("key", "<i8"), ("n", "<i4")])
-ENTRY_FIELDS = {"keys": "<i8", "sizes": "<i4", "counts": "<i4", "columns": "u1", "weights": "<i4"}
+SIZE = np.dtype([("key", "<i8"), ("n", "<i4")])
+ENTRY_FIELDS = {"keys": "<i8", "counts": "<i4", "columns": "u1", "weights": "<i4"}
 
 
 def _blocks(parts: np.ndarray, **stored: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
@@ -117,15 +118,15 @@ def _blocks(parts: np.ndarray, **stored: tuple[np.ndarray, np.ndarray]) -> pa.Re
         ends = np.append(starts, len(values)) * (values.nbytes // max(1, len(values)))
         return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
 
-    names = ["members", *ENTRY_FIELDS]
+    names = ["members", "sizes", *ENTRY_FIELDS]
     columns = [blobs(*stored[name]) if name in stored else pa.nulls(len(parts), pa.binary()) for name in names]
     return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *columns], ["part", *names])
 
 
 def _deal(
-    parts: int, by: np.ndarray, row: np.ndarray, keys: np.ndarray, sizes: np.ndarray, columns: np.ndarray, **weights: np.ndarray
+    parts: int, by: np.ndarray, row: np.ndarray, keys: np.ndarray, columns: np.ndarray, **weights: np.ndarray
 ) -> pa.RecordBatch:
-    """Matrix entries (``row`` and column) dealt out to ``parts`` blocks; keys and sizes are looked up by row.
+    """Matrix entries (``row`` and column) dealt out to ``parts`` blocks; keys are looked up by row.
 
     Entries of a row must come together.
     """
@@ -140,13 +141,22 @@ def _deal(
     return _blocks(
         place[starts],
         keys=(keys[row], row_starts),
-        sizes=(sizes[row].astype(np.int32), row_starts),
         counts=(np.diff(first, append=len(order)).astype(np.int32), row_starts),
         columns=(packed, starts),
         **{name: (x[order].astype(np.int32), starts) for name, x in weights.items()},
     )
 
 
+def _deal_sizes(parts: int, keys: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """Sizes of rows, each sent once to the part where the row's entries meet, not along with all of them."""
+    rows = np.zeros(len(keys), SIZE)
+    rows["key"], rows["n"] = keys, sizes
+    rows = rows[np.argsort(keys % parts, kind="stable")]
+    place = rows["key"] % parts
+    starts = np.flatnonzero(np.diff(place, prepend=-1))
+    return _blocks(place[starts], sizes=(rows, starts))
+
+
 def _packed(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
     """The matrix entries of a batch, still packed, some blocks at a time."""
     for at in range(0, batch.num_rows, BLOCKS):
@@ -158,7 +168,7 @@ def _packed(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
 
 
 def _slices(packed: list[dict[str, np.ndarray]], by: str) -> Iterator[tuple[np.ndarray, ...]]:
-    """Matrix entries (key, size, column and weight) in slices of bounded size.
+    """Matrix entries (key, column and weight) in slices of bounded size.
 
     Entries that agree in ``by``, keys or columns, come in the same slice.
     """
@@ -174,12 +184,12 @@ def _slices(packed: list[dict[str, np.ndarray]], by: str) -> Iterator[tuple[np.n
             turn = (columns >> 24) % count if by == "columns" else ((block["keys"] >> 24) % count)[row]
             own = np.flatnonzero(turn == number)
             row, weights = row[own], block["weights"]
-            found.append((block["keys"][row], block["sizes"][row], columns[own], weights[own] if len(weights) else weights))
+            found.append((block["keys"][row], columns[own], weights[own] if len(weights) else weights))
         yield tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _incidence(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Entries of the matrix, dealt out by column, and a block of the documents with their keys and sizes.
+    """Entries of the matrix, dealt out by column, sizes of its rows, and a block of the documents with both.
 
     Repeated texts of a batch count once in the matrix.
     """
@@ -188,18 +198,21 @@ def _incidence(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iter
             continue
         members = np.zeros(batch.num_rows, MEMBER)
         members["id"] = batch.column(0).to_numpy(zero_copy_only=False)
-        seen, rows, held, entries = {0}, [], [], 0
+        seen, first, rows, held, entries = {0}, [], [], [], 0
         for at, (key, found) in enumerate(shingles((text.as_py() for text in batch.column(1)), size)):
             members["key"][at], members["n"][at] = key, len(found)
             if key not in seen:
                 seen.add(key)
+                first.append(at)
                 rows.append(at)
                 held.append(found)
                 entries += len(found)
             if held and (entries >= SLICE_ENTRIES or at == batch.num_rows - 1):
                 row, columns = np.repeat(np.array(rows, np.int32), [len(x) for x in held]), np.concatenate(held)
-                yield _deal(parts, columns, row, members["key"], members["n"], columns)
+                yield _deal(parts, columns, row, members["key"], columns)
                 rows, held, entries = [], [], 0
+        if first:
+            yield _deal_sizes(parts, members["key"][first], members["n"][first])
         yield _blocks(members["id"][:1] % parts, members=(members, np.zeros(1, np.int64)))
 
 
@@ -210,23 +223,23 @@ def _shared_columns(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[p
     """
     packed, shared = [], []
     for batch in batches:
-        yield batch.filter(batch.column("members").is_valid())
+        yield batch.filter(batch.column("columns").is_null())
         packed.extend(_packed(batch))
         del batch
-    for keys, sizes, columns, _ in _slices(packed, "columns"):
+    for keys, columns, _ in _slices(packed, "columns"):
         order = np.lexsort((keys, columns))
-        keys, sizes, columns = keys[order], sizes[order], columns[order]
+        keys, columns = keys[order], columns[order]
         new = (np.diff(columns, prepend=-1) != 0) | (np.diff(keys, prepend=-1) != 0)
-        keys, sizes, columns = keys[new], sizes[new], columns[new]
+        keys, columns = keys[new], columns[new]
         first = np.flatnonzero(np.diff(columns, prepend=-1))
         counts = np.diff(first, append=len(columns)).astype(np.int32)
         weights = np.repeat(counts, counts)
         kept = weights > 1
-        shared.append((keys[kept], sizes[kept], columns[kept], weights[kept]))
+        shared.append((keys[kept], columns[kept], weights[kept]))
     packed.clear()
     if not shared:
         return
-    keys, sizes, columns, weights = (np.concatenate(x) for x in zip(*shared))
+    keys, columns, weights = (np.concatenate(x) for x in zip(*shared))
     shared.clear()
     # A row's entries are dealt out together, so that its key is stored once.
     count = -(-len(keys) // SLICE_ENTRIES)
@@ -237,7 +250,7 @@ def _shared_columns(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[p
         if len(own):
             first = np.flatnonzero(np.diff(keys[own], prepend=-1))
             row = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(first, append=len(own)))
-            yield _deal(parts, keys[own], row, keys[own][first], sizes[own][first], columns[own], weights=weights[own])
+            yield _deal(parts, keys[own], row, keys[own][first], columns[own], weights=weights[own])
 
 
 ROW = "id bigint, key bigint, n int, columns array<bigint>"
@@ -246,30 +259,35 @@ ROW = "id bigint, key bigint, n int, columns array<bigint>"
 def _candidate_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Documents (without columns), and rows (without id) that keep enough columns, these in order from rare to frequent.
 
-    All entries of a row must be in ``batches``.
+    All entries of a row, and its size, must be in ``batches``.
     """
-    names, packed = ["id", "key", "n", "columns"], []
+    names, packed, known = ["id", "key", "n", "columns"], [], [np.zeros(0, SIZE)]
     for batch in batches:
         for blob in batch.column("members").drop_null():
             found = np.frombuffer(blob.as_buffer(), MEMBER)
             own = [pa.array(np.ascontiguousarray(found[name])) for name in MEMBER.names]
             yield pa.RecordBatch.from_arrays([*own, pa.nulls(len(found), pa.list_(pa.int64()))], names)
+        known.extend(np.frombuffer(blob.as_buffer(), SIZE).copy() for blob in batch.column("sizes").drop_null())
         packed.extend(_packed(batch))
         del batch
-    for keys, sizes, columns, weights in _slices(packed, "keys"):
+    # Batches that hold the same text agree in its size.
+    known = np.unique(np.concatenate(known))
+    for keys, columns, weights in _slices(packed, "keys"):
         order = np.lexsort((columns, weights, keys))
-        keys, sizes, columns = keys[order], sizes[order], columns[order]
+        keys, columns = keys[order], columns[order]
         first = np.flatnonzero(np.diff(keys, prepend=-1))
         counts = np.diff(first, append=len(keys))
-        enough = counts * 100 >= sizes[first] * percent
+        sizes = known["n"][np.searchsorted(known["key"], keys[first])]
+        enough = counts * 100 >= sizes * percent
         kept = np.repeat(enough, counts)
         ends = np.concatenate(([0], np.cumsum(counts[enough]))).astype(np.int32)
         rows = pa.ListArray.from_arrays(pa.array(ends), pa.array(columns[kept]))
-        first = first[enough]
+        first, sizes = first[enough], sizes[enough]
         for at in range(0, len(first), 1000):
             part = first[at : at + 1000]
             none = pa.nulls(len(part), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, pa.array(keys[part]), pa.array(sizes[part]), rows.slice(at, 1000)], names)
+            own = [pa.array(keys[part]), pa.array(sizes[at : at + 1000])]
+            yield pa.RecordBatch.from_arrays([none, *own, rows.slice(at, 1000)], names)
 
 
 def linked(rows: list[np.ndarray], sizes: np.ndarray, split: int, percent: int) -> np.ndarray:

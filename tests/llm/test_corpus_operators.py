@@ -161,6 +161,27 @@ def test_matrix_entries_in_small_slices_give_the_same_rows(monkeypatch):
     assert candidates() == whole
 
 
+def test_rows_that_many_batches_hold_keep_their_size():
+    texts = made_up(8, 20, 80, 500)
+    batches = [text_batch(texts), text_batch([f"{text} more" for text in texts] + ["", None]), text_batch(texts[::-1])]
+    shared = ngram_join._shared_columns(ngram_join._incidence(iter(batches), 5, 1), 1)
+    found = [row for batch in ngram_join._candidate_rows(shared, 75) for row in batch.to_pylist()]
+    size = {row["key"]: row["n"] for row in found if row["id"] is not None}
+    rows = [row for row in found if row["id"] is None]
+    assert len(found) - len(rows) == 62 and len(rows) == len({row["key"] for row in rows}) == 40
+    assert all(row["n"] == size[row["key"]] >= len(row["columns"]) for row in rows)
+
+
+def test_more_parts_do_not_repeat_the_sizes_of_rows():
+    texts = made_up(9, 50, 200, 5000)
+
+    def size_bytes(parts):
+        blocks = ngram_join._incidence(iter([text_batch(texts)]), 5, parts)
+        return sum(len(blob.as_py()) for block in blocks for blob in block.column("sizes").drop_null())
+
+    assert size_bytes(100) == size_bytes(2)
+
+
 def test_a_part_of_the_matrix_is_not_unpacked_as_a_whole():
     texts = made_up(7, 2000, 1000, 100_000)
     blocks = list(ngram_join._incidence(iter([text_batch(texts)]), 5, 1))
